@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 
 # Modules holding jobs, in the order the catalog lists them.
-JOB_MODULES = ["status_jobs", "cluster_jobs"]
+JOB_MODULES = ["status_jobs", "cluster_jobs", "attempt_jobs"]
 
 
 def _modules():

@@ -10,12 +10,10 @@ import math
 def norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -31,8 +29,26 @@ def norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return (0, "float", float(f"{x:.6g}"))
+    if x is None:
+        return (1, "", 0)
+    if isinstance(x, tuple):
+        return (0, "tuple", tuple(_sortable(y) for y in x))
+    return (0, type(x).__name__, x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(_sortable(x) for x in row)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df):
@@ -43,6 +59,10 @@ def rows_of_duck(con, sql):
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def same_rows(got, want) -> bool:
+    return len(got) == len(want) and all(same_value(g, w) for g, w in zip(got, want))
+
+
 def assert_same(spark_df, con, sql, columns=None):
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
@@ -50,4 +70,4 @@ def assert_same(spark_df, con, sql, columns=None):
         assert list(spark_df.columns) == list(columns)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark {g}\n sql   {w}"
+        assert same_value(g, w), f"row {i} differs:\n spark {g}\n sql   {w}"
