@@ -57,7 +57,7 @@ FROM outcomes GROUP BY workflow_id"""
 TASK_DURATIONS_SQL = f"""WITH {TRIES_CTE_SQL},
 d AS (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS dur FROM tr WHERE ended_at IS NOT NULL)
 SELECT workflow_id, task_id, count(*) AS n_tries, count(*) FILTER (WHERE NOT ok) AS n_failed,
-       round(avg(dur), 6) AS mean_s, max(dur) AS max_s, round(sum(dur), 6) AS total_s
+       avg(dur) AS mean_s, max(dur) AS max_s, round(sum(dur), 6) AS total_s
 FROM d GROUP BY workflow_id, task_id"""
 
 FIRST_FAILURE_PER_RUN_SQL = f"""WITH {TRIES_CTE_SQL}
@@ -124,8 +124,8 @@ def task_durations(spark: SparkSession, root: str) -> DataFrame:
                                        "reported_at", "retries"]))
     return t.groupBy("workflow_id", "task_id").agg(
         F.count(F.lit(1)).alias("n_tries"), F.count(F.when(~F.col("ok"), 1)).alias("n_failed"),
-        F.round(F.avg("duration_s"), 6).alias("mean_s"), F.max("duration_s").alias("max_s"),
-        F.round(F.sum("duration_s"), 6).alias("total_s"))  # microsecond resolution, as recorded
+        F.avg("duration_s").alias("mean_s"), F.max("duration_s").alias("max_s"),
+        F.round(F.sum("duration_s"), 6).alias("total_s"))  # a sum of whole microseconds
 
 
 def duration_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
