@@ -48,3 +48,13 @@ def merge_into(batch: DataFrame, path: str, key_cols, merge, n_buckets: int = 64
 def read_merged(spark, path: str, schema) -> DataFrame:
     """The whole merged table without its bucket column."""
     return spark.read.schema(schema).parquet(path).drop(BUCKET)
+
+
+def replace_buckets(rows: DataFrame, path: str, key_cols, n_buckets: int = 64) -> None:
+    """Replace whole buckets of the table at ``path`` with ``rows``.
+
+    For rows recomputed from complete buckets of a store bucketed the same
+    way: every key of a touched bucket is present, so no merge is needed.
+    """
+    (rows.withColumn(BUCKET, bucket_of(key_cols, n_buckets))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
