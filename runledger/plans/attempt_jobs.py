@@ -147,7 +147,9 @@ def first_failure_per_run(spark: SparkSession, root: str) -> DataFrame:
     """For each run, its first failed try by (ended_at, attempt_id)."""
     t = tries(spark, root, ["attempt_id", "run_id", "task_id", "try_number", "ended_at", "ok", "reported_at",
                             "retries"])
-    first = F.min(F.struct("ended_at", "attempt_id", "task_id", "try_number"))
+    # A try without a known end sorts after every try with one.
+    first = F.min(F.struct(F.col("ended_at").isNull().alias("open"), "ended_at", "attempt_id", "task_id",
+                           "try_number"))
     out = t.where(~F.col("ok")).groupBy("run_id").agg(first.alias("f"))
     return out.select("run_id", "f.task_id", "f.try_number", "f.ended_at")
 
