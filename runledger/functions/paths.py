@@ -34,3 +34,13 @@ def run_name(created_at: Column, name_prefix: str = "run-") -> Column:
 
 def log_uri(root: str, name: Column) -> Column:
     return F.concat(F.lit(root.rstrip("/") + "/logs/"), name)
+
+
+def with_object_paths(df, root: str, prefix: str = "tasks", stage_dir: str = "/home/hadoop",
+                      name_prefix: str = "run-", key_col: str = "key", created_col: str = "created_at"):
+    """Add ``store_key``, ``uri``, ``staged_path``, ``run_name`` and ``log_uri`` from a job key and launch time."""
+    sk = store_key(F.col(key_col), prefix)
+    rn = run_name(F.col(created_col), name_prefix)
+    return df.withColumns({"store_key": sk, "uri": object_uri(root, sk),
+                           "staged_path": staged_path(F.col(key_col), stage_dir), "run_name": rn,
+                           "log_uri": log_uri(root, rn)})

@@ -38,3 +38,26 @@ def pick_or_override(requests: DataFrame, candidates: DataFrame, on: str, order_
                         F.raise_error(F.concat(F.lit("no candidate at index "), F.col(index_col).cast("string"))
                                       ).cast("string")).otherwise(picked)
     return out.withColumn("picked", picked).drop("_on", "_idx", "_cand")
+
+
+def pull_result(consumers: DataFrame, results: DataFrame, key: str = "return_value", pick: str = "last",
+                run_col: str = "run_id", from_col: str = "from_task", literal_col: str | None = "literal_value",
+                values_col: str = "vals") -> DataFrame:
+    """Add ``pulled``: a value an upstream task handed on within the same run.
+
+    ``results`` holds ``run_col``, ``task_id``, ``result_key`` and
+    ``values_col`` (an array; a scalar result is a one-element array) and is
+    unique on (run, task, key). A consumer naming an upstream task in
+    ``from_col`` gets that task's first or last value (``pick``); a missing
+    result or an empty list gives null, not the literal. A consumer naming no
+    task gets its ``literal_col``.
+    """
+    if pick not in ("first", "last"):
+        raise ValueError("pick must be 'first' or 'last'")
+    r = (results.where(F.col("result_key") == F.lit(key))
+         .select(F.col(run_col).alias("_run"), F.col("task_id").alias("_from"), F.col(values_col).alias("_vals")))
+    out = consumers.join(r, (F.col(run_col) == F.col("_run")) & (F.col(from_col) == F.col("_from")), "left")
+    picked = F.try_element_at(F.col("_vals"), F.lit(1 if pick == "first" else -1))
+    literal = F.col(literal_col) if literal_col else F.lit(None).cast("string")
+    return out.withColumn("pulled", F.when(F.col(from_col).isNotNull(), picked).otherwise(literal)) \
+        .drop("_run", "_from", "_vals")

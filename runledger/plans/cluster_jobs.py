@@ -235,12 +235,8 @@ def object_paths(spark: SparkSession, root: str, store_root: str = "store://buck
     steps = read_table(spark, root, "cluster_steps", ["step_id", "job_flow_id", "name"])
     clusters = read_table(spark, root, "clusters", ["job_flow_id", "created_at"])
     jobs = steps.where(F.col("name").startswith("run job ")).withColumn("key", F.expr("substring(name, 9)"))
-    df = jobs.join(clusters, "job_flow_id")
-    sk = PT.store_key(F.col("key"), prefix)
-    rn = PT.run_name(F.col("created_at"), name_prefix)
-    return df.select("step_id", sk.alias("store_key"), PT.object_uri(store_root, sk).alias("uri"),
-                     PT.staged_path(F.col("key"), stage_dir).alias("staged_path"), rn.alias("run_name"),
-                     PT.log_uri(store_root, rn).alias("log_uri"))
+    df = PT.with_object_paths(jobs.join(clusters, "job_flow_id"), store_root, prefix, stage_dir, name_prefix)
+    return df.select("step_id", "store_key", "uri", "staged_path", "run_name", "log_uri")
 
 
 def _picks(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,17 @@ def test_write_then_read_returns_same_bytes(spark):
     back = {(r.obj_key, bytes(r.content), r.size) for r in read_objects(spark, root).collect()}
     assert back == {("b1/a/x.txt", "héllo".encode(), 6), ("b1/a/y.txt", b"", 0),
                     ("b2/deep/er/z.bin", bytes(range(256)), 256)}
+
+
+def test_build_manifests_from_requirement_rows(spark):
+    reqs = spark.createDataFrame([
+        (1, "system", 0, "unixODBC-devel", None), (1, "system", 1, "gcc-c++", None),
+        (1, "pinned", 0, "numpy", "1.15.4"), (1, "unpinned", 0, "pandas", None),
+        (2, "pinned", 1, "psycopg2", "0.9"), (2, "pinned", 0, "numpy", "1.15.4")],
+        "env_id int, kind string, pos int, name string, version string")
+    pre = spark.createDataFrame([(3, "echo hi\n"), (4, None)], "env_id int, preamble string")
+    got = {r.env_id: r.manifest_key for r in O.build_manifests(reqs, pre).collect()}
+    assert got == {1: "bootstrap_scripts/0cc83f87502e432da264702779cee4ed9e248beb.sh",
+                   2: "bootstrap_scripts/5029642ed557f09586cbff9674a77f22216295ff.sh",
+                   3: "bootstrap_scripts/3275c121fe9a237cd8c4b2245e21c84404726f56.sh",
+                   4: "bootstrap_scripts/164ddca79cdf3e1b070bf4667a51bf5b64dc0cb3.sh"}
