@@ -67,15 +67,23 @@ SELECT dag_id, time_bucket(INTERVAL '1 minute', logged_at) AS minute, count(*) A
 FROM parsed WHERE ok AND level = 'ERROR' GROUP BY ALL"""
 
 
-def _run_to_sink(stream: DataFrame, job: str, mode: str = "append") -> DataFrame:
+def run_to_sink(stream: DataFrame, base: str, mode: str = "append") -> DataFrame:
+    """Drain ``stream`` into a Parquet sink at ``base/sink`` with its checkpoint at ``base/checkpoint``.
+
+    Rerunning with the same ``base`` resumes from the checkpoint: files
+    already processed are skipped and committed batches are not written again.
+    """
     spark = stream.sparkSession
-    base = fresh_location(spark, job)
     q = (stream.writeStream.format("parquet").outputMode(mode)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start(f"{base}/sink"))
     run_available(q)
     return spark.read.schema(stream.schema).parquet(f"{base}/sink")
 
 
+def _run_to_sink(stream: DataFrame, job: str, mode: str = "append") -> DataFrame:
+    return run_to_sink(stream, fresh_location(stream.sparkSession, job), mode)
+
+
 def watch_steps_stream(spark: SparkSession, root: str) -> DataFrame:
     """One verdict per step session from the live poll feed, appended as sessions close."""
     ensure_utc(spark)
@@ -95,101 +103,125 @@ def failed_steps_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     return _run_to_sink(SP.failed_step_alerts(stream_table(spark, root, "step_polls")), "failed_steps_alert_stream")
 
 
-def _foreach_batch_run(stream: DataFrame, job: str, handler) -> str:
-    base = fresh_location(stream.sparkSession, job)
+def run_batches(stream: DataFrame, base: str, handler) -> None:
+    """Drain ``stream`` through ``handler(batch, batch_id, base)``, checkpointed at ``base/checkpoint``."""
     q = (stream.writeStream.foreachBatch(lambda df, batch_id: handler(df, batch_id, base))
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    return base
 
 
-def step_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state table of every step (its latest poll), merged from the poll feed batch by batch.
+STATE_SCHEMA = ("step_id string, job_flow_id string, last_polled_at timestamp, last_state string, "
+                "last_http_status int, last_client_error boolean, n_polls bigint, _bucket int")
+
+
+def upsert_step_state(polls: DataFrame, base: str) -> DataFrame:
+    """Merge a poll feed batch by batch into the current-state table at ``base/state``.
 
     Each batch is merged into a poll store bucketed by step (redeliveries
     collapse), and the state rows of the touched buckets are recomputed from
-    the store and upserted, so arrival order and batch sizes do not matter.
+    the store and replace those buckets, so arrival order and batch sizes do
+    not matter and a replayed batch changes nothing.
     """
+    def handle(batch, batch_id, b):
+        touched = SP.merge_latest_polls(batch, f"{b}/polls")
+        replace_buckets(SP.current_step_state(touched.drop("_bucket")), f"{b}/state", ["step_id"])
+
+    run_batches(polls, base, handle)
+    return read_merged(polls.sparkSession, f"{base}/state", STATE_SCHEMA)
+
+
+def step_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state table of every step (its latest poll), merged from the poll feed batch by batch."""
     ensure_utc(spark)
+    return upsert_step_state(stream_table(spark, root, "step_polls"), fresh_location(spark, "step_state_upsert"))
 
-    def handle(batch, batch_id, base):
-        touched = SP.merge_latest_polls(batch, f"{base}/polls")
-        replace_buckets(SP.current_step_state(touched.drop("_bucket")), f"{base}/state", ["step_id"])
 
-    base = _foreach_batch_run(stream_table(spark, root, "step_polls"), "step_state_upsert", handle)
-    schema = ("step_id string, job_flow_id string, last_polled_at timestamp, last_state string, "
-              "last_http_status int, last_client_error boolean, n_polls bigint, _bucket int")
-    return read_merged(spark, f"{base}/state", schema)
+ATTEMPT_COLS = ["attempt_id", "run_id", "task_id", "try_number", "started_at", "ended_at", "ok", "reported_at"]
+ATTEMPT_SCHEMA = ("attempt_id bigint, run_id bigint, task_id string, try_number int, started_at timestamp, "
+                  "ended_at timestamp, ok boolean, reported_at timestamp, _bucket int")
 
 
-def attempt_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Task-instance table with one current row per try, merged from report batches.
+def merge_attempt_reports(batch: DataFrame, table_path: str) -> DataFrame:
+    """Upsert one batch of attempt reports into the task-instance table at ``table_path``.
 
     A report replaces the stored row unless the stored row has ended and the
     report has not, or the report is older: the row kept is the greatest by
-    (has ended, reported_at), which is the same whatever the batch
-    boundaries, and merging a batch twice changes nothing.
+    (has ended, reported_at), whatever the batch boundaries; merging a batch
+    twice changes nothing.
     """
-    ensure_utc(spark)
-    cols = ["attempt_id", "run_id", "task_id", "try_number", "started_at", "ended_at", "ok", "reported_at"]
-
     def best(rows):
-        return latest_reports(rows.withColumn("retries", F.lit(None).cast("int")), cols).drop("max_retries")
+        return latest_reports(rows.withColumn("retries", F.lit(None).cast("int")), ATTEMPT_COLS).drop("max_retries")
 
-    def handle(batch, batch_id, base):
-        merge_into(batch.select(*cols), f"{base}/attempts", ["attempt_id"], best)
+    return merge_into(batch.select(*ATTEMPT_COLS), table_path, ["attempt_id"], best)
 
-    base = _foreach_batch_run(stream_table(spark, root, "task_attempts"), "attempt_latest_upsert", handle)
-    schema = ("attempt_id bigint, run_id bigint, task_id string, try_number int, started_at timestamp, "
-              "ended_at timestamp, ok boolean, reported_at timestamp, _bucket int")
-    return read_merged(spark, f"{base}/attempts", schema)
 
+def upsert_attempts(reports: DataFrame, base: str) -> DataFrame:
+    """Merge a report feed batch by batch into ``base/attempts``; returns the table."""
+    run_batches(reports, base, lambda batch, i, b: merge_attempt_reports(batch, f"{b}/attempts"))
+    return read_merged(reports.sparkSession, f"{base}/attempts", ATTEMPT_SCHEMA)
 
-def attempt_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Retry outcomes per task run, kept current from the live feed of attempt reports.
 
-    Reports are merged into a store bucketed by task run; the outcomes of the
-    touched task runs are recomputed from all their reports and upserted, so
-    late or repeated reports cannot leave a stale or double-counted row.
-    """
+def attempt_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Task-instance table with one current row per try, merged from report batches."""
     ensure_utc(spark)
-    workflows = read_table(spark, root, "workflows", ["workflow_id", "default_retries", "retry_delay_s"])
+    return upsert_attempts(stream_table(spark, root, "task_attempts"), fresh_location(spark, "attempt_latest_upsert"))
+
+
+OUTCOME_SCHEMA = "run_id bigint, task_id string, outcome string, tries_used int, next_try_at timestamp, _bucket int"
+
+
+def keep_outcomes(reports: DataFrame, workflows: DataFrame, base: str) -> DataFrame:
+    """Keep retry outcomes at ``base/outcomes`` current from a feed of attempt reports.
 
-    def handle(batch, batch_id, base):
-        touched = merge_into(batch.select(*REPORT_COLS), f"{base}/reports", ["run_id", "task_id"],
+    Reports are merged into a store bucketed by task run; the outcomes of the
+    touched buckets are recomputed from all their reports and replace those
+    buckets, so late or repeated reports leave no stale or double-counted row.
+    """
+    def handle(batch, batch_id, b):
+        touched = merge_into(batch.select(*REPORT_COLS), f"{b}/reports", ["run_id", "task_id"],
                              lambda rows: rows.distinct())
         outcomes = retry_outcomes(latest_reports(touched.drop("_bucket")), workflows).drop("workflow_id")
-        replace_buckets(outcomes, f"{base}/outcomes", ["run_id", "task_id"])
+        replace_buckets(outcomes, f"{b}/outcomes", ["run_id", "task_id"])
 
-    base = _foreach_batch_run(stream_table(spark, root, "task_attempts"), "attempt_outcomes_stream", handle)
-    schema = "run_id bigint, task_id string, outcome string, tries_used int, next_try_at timestamp, _bucket int"
-    return read_merged(spark, f"{base}/outcomes", schema)
+    run_batches(reports, base, handle)
+    return read_merged(reports.sparkSession, f"{base}/outcomes", OUTCOME_SCHEMA)
 
 
-def log_errors_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Error lines per workflow and minute, kept current as log lines stream in.
+def attempt_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Retry outcomes per task run, kept current from the live feed of attempt reports."""
+    ensure_utc(spark)
+    workflows = read_table(spark, root, "workflows", ["workflow_id", "default_retries", "retry_delay_s"])
+    return keep_outcomes(stream_table(spark, root, "task_attempts"), workflows,
+                         fresh_location(spark, "attempt_outcomes_stream"))
+
+
+def count_errors(lines: DataFrame, base: str) -> DataFrame:
+    """Keep error-line counts per workflow and minute at ``base/counts`` from a feed of log lines.
 
     No watermark: a line is never dropped for lateness. Each batch's updated
-    counts (update mode) replace the stored counts of their (workflow, minute).
+    counts (update mode, absolute values) replace the stored counts of their
+    (workflow, minute); a replayed batch writes the same values.
     """
-    ensure_utc(spark)
-    lines = with_parsed(stream_table(spark, root, "log_lines"), path_col=None)
-    counts = (lines.where(F.col("level") == F.lit(ERROR))
+    parsed = with_parsed(lines, path_col=None)
+    counts = (parsed.where(F.col("level") == F.lit(ERROR))
               .groupBy(F.split_part(F.col("log_path"), F.lit("/"), F.lit(1)).alias("dag_id"),
                        F.date_trunc("minute", "logged_at").alias("minute"))
               .agg(F.count(F.lit(1)).alias("n_errors")))
 
-    def handle(batch, batch_id, base):
-        tagged = batch.withColumn("_batch", F.lit(batch_id))
-        merge_into(tagged, f"{base}/counts", ["dag_id", "minute"], _newest_count)
+    def handle(batch, batch_id, b):
+        merge_into(batch.withColumn("_batch", F.lit(batch_id)), f"{b}/counts", ["dag_id", "minute"], _newest_count)
 
-    b = fresh_location(spark, "log_errors_stream")
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, i: handle(df, i, b))
-         .option("checkpointLocation", f"{b}/checkpoint").trigger(availableNow=True).start())
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda df, i: handle(df, i, base))
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    return read_merged(spark, f"{b}/counts", "dag_id string, minute timestamp, n_errors bigint, _batch bigint, "
-                                             "_bucket int").drop("_batch")
+    return read_merged(lines.sparkSession, f"{base}/counts",
+                       "dag_id string, minute timestamp, n_errors bigint, _batch bigint, _bucket int").drop("_batch")
+
+
+def log_errors_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines per workflow and minute, kept current as log lines stream in."""
+    ensure_utc(spark)
+    return count_errors(stream_table(spark, root, "log_lines"), fresh_location(spark, "log_errors_stream"))
 
 
 def _newest_count(rows: DataFrame) -> DataFrame:
