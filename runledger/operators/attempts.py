@@ -8,7 +8,7 @@ its end report (non-null ``ended_at``) if any, else its latest by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RETRIES = 1
@@ -59,21 +59,23 @@ def retry_outcomes(tries: DataFrame, workflows: DataFrame) -> DataFrame:
     otherwise ``retry_due`` at its end plus the retry delay.
     Returns run_id, task_id, workflow_id, outcome, tries_used, next_try_at.
     """
+    keys = ["run_id", "task_id"]
     t = with_policy(tries, workflows)
-    w = Window.partitionBy("run_id", "task_id")
-    retries = F.coalesce(F.max("max_retries").over(w), F.col("default_retries"), F.lit(DEFAULT_RETRIES))
-    t = (t.withColumn("budget", retries + 1)
-         .withColumn("first_ok", F.min(F.when(F.col("ok"), F.col("try_number"))).over(w)))
+    # Budget, delay and first ok try per task run: partially aggregated, then joined back to the
+    # tries, so no task run is gathered whole by a window (a skewed join is split at run time).
+    per = t.groupBy(*keys).agg(
+        F.max("workflow_id").alias("workflow_id"),
+        (F.coalesce(F.max("max_retries"), F.max("default_retries"), F.lit(DEFAULT_RETRIES)) + 1).alias("budget"),
+        F.max(F.coalesce("retry_delay_s", F.lit(DEFAULT_RETRY_DELAY_S))).alias("delay_s"),
+        F.min(F.when(F.col("ok"), F.col("try_number"))).alias("first_ok"))
+    j = t.select(*keys, "try_number", "ok", "ended_at").join(per.select(*keys, "budget", "first_ok"), keys)
     counted = (F.col("try_number") <= F.col("budget")) & \
         (F.col("first_ok").isNull() | (F.col("try_number") <= F.col("first_ok")))
-    t = t.withColumn("counted", counted)
-    agg = t.groupBy("run_id", "task_id").agg(
-        F.max("workflow_id").alias("workflow_id"),
-        F.max("budget").alias("budget"),
-        F.max(F.when(F.col("counted"), F.col("ok"))).alias("any_ok"),
-        F.max(F.when(F.col("counted"), F.struct("try_number", F.col("ended_at")))).alias("top"),
-        F.count_distinct(F.when(F.col("counted"), F.col("try_number"))).alias("tries_used"),
-        F.max(F.coalesce("retry_delay_s", F.lit(DEFAULT_RETRY_DELAY_S))).alias("delay_s"))
+    c = j.where(counted).groupBy(*keys).agg(
+        F.max("ok").alias("any_ok"),
+        F.max(F.struct("try_number", F.col("ended_at"))).alias("top"),
+        F.count_distinct("try_number").alias("tries_used"))
+    agg = per.join(c, keys, "left")
     outcome = (F.when(F.coalesce(F.col("any_ok"), F.lit(False)), F.lit(SUCCEEDED))
                .when(F.col("top").isNotNull() & F.col("top.ended_at").isNull(), F.lit(RUNNING))
                .when(F.coalesce(F.col("top.try_number") >= F.col("budget"), F.lit(False)), F.lit(EXHAUSTED))
@@ -81,7 +83,7 @@ def retry_outcomes(tries: DataFrame, workflows: DataFrame) -> DataFrame:
     next_try = F.when(outcome == F.lit(RETRY_DUE),
                       F.timestamp_micros(F.unix_micros("top.ended_at") + F.col("delay_s").cast("long") * 1_000_000))
     return agg.select("run_id", "task_id", "workflow_id", outcome.alias("outcome"),
-                      F.col("tries_used").cast("int").alias("tries_used"), next_try.alias("next_try_at"))
+                      F.coalesce("tries_used", F.lit(0)).cast("int").alias("tries_used"), next_try.alias("next_try_at"))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ costs one row per map task, not one task's worth of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.status import WAITING, poll_verdict
+from runledger.operators.sequences import consecutive_pairs, running_count
 
 STEP_KEYS = ("job_flow_id", "step_id")
 
@@ -67,19 +68,32 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("verdict").agg(F.count(F.lit(1)).alias("n_steps"))
 
 
+def _day_chunk() -> Column:
+    return F.floor(F.unix_micros("polled_at") / F.lit(86_400_000_000))
+
+
 def state_segments(polls: DataFrame, key: str = "step_id") -> DataFrame:
     """Collapse each step's ordered polls into runs of an unchanged state.
 
     Consecutive polls (by ``polled_at, obs_id``) whose states are equal, null
     equal to null, form one segment: ``seq``, ``state``, ``from_at``, ``to_at``,
-    ``n_polls``. The window is per step; a step's polls are bounded by its
-    lifetime, since the sensor stops polling at the first final state.
+    ``n_polls``. A poll starts a segment when its predecessor's state differs;
+    ``seq`` counts segment starts up to the poll. Predecessors and running
+    counts are computed per day of polls plus a per-day summary, so no step,
+    however long it is polled, lands whole in one task.
     """
     df = distinct_polls(polls, [key, "polled_at", "state"])
-    w = Window.partitionBy(key).orderBy("polled_at", "obs_id")
-    changed = ~F.lag("state").over(w).eqNullSafe(F.col("state")) | F.lag("obs_id").over(w).isNull()
-    df = df.withColumn("seq", F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (df.groupBy(key, "seq")
+    pairs = consecutive_pairs(df, [key], ["polled_at", "obs_id"], ["state"], chunk_expr=_day_chunk())
+    # A poll continues a segment when its predecessor has the same state; every other poll,
+    # the step's first included, starts one.
+    continuing = (pairs.where(F.col("prev_state").eqNullSafe(F.col("next_state")))
+                  .select(key, F.col("next_polled_at").alias("polled_at"), F.col("next_obs_id").alias("obs_id"),
+                          F.lit(False).alias("_start")))
+    marked = (df.join(continuing, [key, "polled_at", "obs_id"], "left")
+              .withColumn("_start", F.coalesce("_start", F.lit(True))))
+    numbered = running_count(marked, [key], ["polled_at", "obs_id"], "_start", "seq",
+                             chunk_expr=_day_chunk())
+    return (numbered.groupBy(key, "seq")
             .agg(F.first("state").alias("state"),  # equal within a segment (null-safe)
                  F.min("polled_at").alias("from_at"),
                  F.max("polled_at").alias("to_at"),
@@ -88,11 +102,10 @@ def state_segments(polls: DataFrame, key: str = "step_id") -> DataFrame:
 
 
 def polling_gaps(polls: DataFrame, max_gap_s: float, key: str = "step_id") -> DataFrame:
-    """Consecutive polls of a step more than ``max_gap_s`` seconds apart."""
+    """Consecutive polls of a step more than ``max_gap_s`` seconds apart (chunked by day)."""
     df = distinct_polls(polls, [key, "polled_at"])
-    w = Window.partitionBy(key).orderBy("polled_at", "obs_id")
-    df = df.select(key, F.lag("polled_at").over(w).alias("prev_at"), F.col("polled_at").alias("next_at"))
-    gap = (F.unix_micros("next_at") - F.unix_micros("prev_at")) / F.lit(1e6)
-    return (df.where(F.col("prev_at").isNotNull())
-            .select(key, "prev_at", "next_at", gap.alias("gap_s"))
+    pairs = consecutive_pairs(df, [key], ["polled_at", "obs_id"], [], chunk_expr=_day_chunk())
+    gap = (F.unix_micros("next_polled_at") - F.unix_micros("prev_polled_at")) / F.lit(1e6)
+    return (pairs.select(key, F.col("prev_polled_at").alias("prev_at"), F.col("next_polled_at").alias("next_at"),
+                         gap.alias("gap_s"))
             .where(F.col("gap_s") > F.lit(float(max_gap_s))))
