@@ -83,15 +83,19 @@ def check_columns(df: DataFrame, required, what: str = "input") -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema.
 
-    The file footer is checked for the declared columns (or just ``columns``
-    when given), so a missing column fails the job instead of reading as nulls.
+    The files are listed once, by the returned DataFrame's own file index;
+    the footer of one file is then checked for the declared columns (or just
+    ``columns`` when given), so a missing column fails the job instead of
+    reading as nulls.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name)
     need = list(columns) if columns else schema.fieldNames()
-    on_disk = spark.read.parquet(path).columns
-    missing = [c for c in need if c not in on_disk]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks columns {missing}")
     df = spark.read.schema(schema).parquet(path)
+    files = df.inputFiles()
+    if files:
+        on_disk = spark.read.parquet(files[0]).columns
+        missing = [c for c in need if c not in on_disk]
+        if missing:
+            raise MissingColumnsError(f"{path} lacks columns {missing}")
     return df.select(*need) if columns else df

@@ -61,3 +61,15 @@ def test_invalid_run_date_fails(spark, small_dir):
     with pytest.raises(ValueError):
         status_jobs.read_day_polls(spark, small_dir, "2025", "2", "30")
     assert status_jobs.read_day_polls(spark, small_dir, "2031", "1", "1").count() == 0
+
+
+def test_missing_column_fails_the_read(spark):
+    import pytest
+    from runledger.sources.tables import MissingColumnsError, read_table
+    root = tempfile.mkdtemp(prefix="tables-")
+    # made-up poll rows lacking the state column
+    spark.createDataFrame([(1, "j", "s")], "obs_id bigint, job_flow_id string, step_id string") \
+        .write.parquet(f"{root}/step_polls.parquet")
+    with pytest.raises(MissingColumnsError):
+        read_table(spark, root, "step_polls")
+    assert read_table(spark, root, "step_polls", ["obs_id", "step_id"]).count() == 1
