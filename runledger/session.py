@@ -78,5 +78,25 @@ def is_local(location: str) -> bool:
     return location.startswith("file:") or location.startswith("/") or "://" not in location
 
 
-__all__ = ["build_session", "ensure_utc", "shared_dir", "fresh_location", "local_path", "is_local",
+__all__ = ["build_session", "ensure_utc", "shared_dir", "fresh_location", "local_path", "is_local", "LineageCutter",
            "SESSION_DEFAULTS"]
+
+
+class LineageCutter:
+    """Materialises intermediate results of an iterative job as Parquet tables in the shared folder.
+
+    Reading a written table back cuts the lineage (a lost executor recomputes
+    from the last round, not from the first) and, unlike ``checkpoint()`` on
+    an uncached result, computes each round only once.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.base = fresh_location(spark, job)
+        self.round = 0
+
+    def cut(self, df):
+        self.round += 1
+        path = f"{self.base}/round-{self.round:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
