@@ -20,6 +20,20 @@ SESSION_DEFAULTS = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of terabytes per job): many
+# initial shuffle partitions that adaptive execution coalesces to ~256 MB each, 256 MB scan splits,
+# skewed join partitions split above 1 GB, and broadcasts only below the measured 64 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "runledger", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Return a session configured for the jobs (local runs, tests, the CLI)."""
