@@ -88,6 +88,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     ``columns`` when given), so a missing column fails the job instead of
     reading as nulls.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")  # every job computes days and intervals in UTC
     schema = SCHEMAS[name]
     path = table_path(root, name)
     need = list(columns) if columns else schema.fieldNames()

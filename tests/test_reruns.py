@@ -73,3 +73,13 @@ def test_missing_column_fails_the_read(spark):
     with pytest.raises(MissingColumnsError):
         read_table(spark, root, "step_polls")
     assert read_table(spark, root, "step_polls", ["obs_id", "step_id"]).count() == 1
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, sf_dir, duck_sf):
+    from compare import assert_same
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = status_jobs.polls_by_cluster_day(spark, sf_dir)
+        assert_same(df, duck_sf, status_jobs.POLLS_BY_CLUSTER_DAY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
