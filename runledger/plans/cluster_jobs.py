@@ -260,6 +260,38 @@ def subnet_usage(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("subnet_override").isNotNull(), 1)).alias("n_overridden")))
 
 
-JOBS = ["cluster_run_outcomes", "blocked_steps", "chain_steps", "live_clusters", "cluster_lifetimes",
+CLUSTER_COST_BY_WORKFLOW_SQL = f"""{_SUBMITTED_SQL},
+per AS (SELECT job_flow_id, max(decided_at) AS last_decided_at FROM submitted GROUP BY job_flow_id),
+c AS (SELECT c.job_flow_id, r.workflow_id, c.instance_count,
+             (epoch_us(c.terminated_at) - epoch_us(c.created_at)) / 1e6 AS lifetime_s,
+             (epoch_us(c.terminated_at) - epoch_us(per.last_decided_at)) / 1e6 AS idle_s, c.terminated_at
+      FROM clusters c LEFT JOIN dag_runs r ON r.run_id = c.run_id LEFT JOIN per USING (job_flow_id))
+SELECT workflow_id, count(*) AS n_clusters, count(terminated_at) AS n_terminated,
+       coalesce(sum(instance_count * lifetime_s), 0.0) AS instance_s,
+       coalesce(sum(instance_count * greatest(idle_s, 0.0)), 0.0) AS idle_instance_s
+FROM c GROUP BY workflow_id"""
+
+
+def cluster_cost_by_workflow(spark: SparkSession, root: str) -> DataFrame:
+    """Instance-seconds of the clusters each workflow's runs launched, and the idle part after the last step.
+
+    Idle time counts from the last step decision to termination (never
+    negative); running clusters add nothing yet. Clusters launched by no run
+    (the shared cluster) form the group with a null workflow.
+    """
+    per = _per_cluster(_submitted(spark, root, ["job_flow_id", "step_id"]))
+    clusters = read_table(spark, root, "clusters", ["job_flow_id", "run_id", "created_at", "terminated_at",
+                                                    "instance_count"])
+    runs = read_table(spark, root, "dag_runs", ["run_id", "workflow_id"])
+    df = clusters.join(runs, "run_id", "left").join(per.select("job_flow_id", "last_decided_at"), "job_flow_id", "left")
+    life = _seconds("terminated_at", "created_at") * F.col("instance_count")
+    idle = F.greatest(_seconds("terminated_at", "last_decided_at"), F.lit(0.0)) * F.col("instance_count")
+    return df.groupBy("workflow_id").agg(
+        F.count(F.lit(1)).alias("n_clusters"), F.count("terminated_at").alias("n_terminated"),
+        F.coalesce(F.sum(life), F.lit(0.0)).alias("instance_s"),
+        F.coalesce(F.sum(idle), F.lit(0.0)).alias("idle_instance_s"))
+
+
+JOBS = ["cluster_cost_by_workflow", "cluster_run_outcomes", "blocked_steps", "chain_steps", "live_clusters", "cluster_lifetimes",
         "run_cluster_summary", "step_wait_times", "step_job_dates", "object_paths", "pick_subnet",
         "subnet_usage"]

@@ -81,6 +81,20 @@ j AS (SELECT fw.workflow_id, fw.ds, fw.task_id, e.message,
 SELECT f.workflow_id, f.ds, f.task_id, f.n_failed_tries, f.last_failed_at, j.message AS last_error
 FROM f LEFT JOIN j ON j.workflow_id = f.workflow_id AND j.ds = f.ds AND j.task_id = f.task_id AND j.k = 1"""
 
+LOG_VOLUME_PER_TRY_SQL = f"""WITH {LOG_PARSE_CTE_SQL},
+tr AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY (ended_at IS NOT NULL) DESC, reported_at DESC) AS rn
+  FROM (SELECT DISTINCT * FROM task_attempts)) WHERE rn = 1),
+files AS (SELECT log_path, count(*) AS n_lines, count(*) FILTER (WHERE ok AND level = 'ERROR') AS n_errors
+          FROM parsed GROUP BY log_path),
+t AS (SELECT tr.attempt_id, tr.run_id, tr.task_id, tr.try_number, tr.ok,
+             regexp_replace(w.dag_name, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') || '/' || tr.task_id || '/'
+             || strftime(r.ds, '%Y-%m-%d') || 'T00:00:00+00:00/' || CAST(tr.try_number AS VARCHAR) || '.log' AS log_path
+      FROM tr JOIN dag_runs r USING (run_id) JOIN workflows w ON w.workflow_id = r.workflow_id)
+SELECT t.attempt_id, t.run_id, t.task_id, t.try_number, t.ok, coalesce(f.n_lines, 0) AS n_lines,
+       coalesce(f.n_errors, 0) AS n_errors
+FROM t LEFT JOIN files f USING (log_path)"""
+
 TRACEBACK_HEADER = "Traceback (most recent call last):"
 # White space trimmed from both ends of a workflow name: space, tab, LF, CR, form feed, vertical tab.
 _EDGE_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
@@ -202,5 +216,29 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
                       F.col("e.message").alias("last_error"))
 
 
-JOBS = ["log_level_counts", "top_error_messages", "top_error_messages_approx", "traceback_exceptions",
+def log_volume_per_try(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines and error lines written by each task try, next to whether the try succeeded.
+
+    A try's log file is ``<dag name trimmed>/<task>/<run date>T00:00:00+00:00/<try>.log``;
+    lines are counted per file first (partially aggregated), so the join
+    carries one row per file, however large the file.
+    """
+    from runledger.operators.attempts import latest_reports
+    tries = latest_reports(read_table(spark, root, "task_attempts",
+                                      ["attempt_id", "run_id", "task_id", "try_number", "ok", "ended_at",
+                                       "reported_at", "retries"]))
+    runs = read_table(spark, root, "dag_runs", ["run_id", "workflow_id", "ds"])
+    wf = read_table(spark, root, "workflows", ["workflow_id", "dag_name"])
+    t = tries.join(runs, "run_id").join(wf, "workflow_id").withColumn(
+        "log_path", F.concat(F.regexp_replace("dag_name", _EDGE_WS, ""), F.lit("/"), F.col("task_id"), F.lit("/"),
+                             F.date_format("ds", "yyyy-MM-dd"), F.lit("T00:00:00+00:00/"),
+                             F.col("try_number").cast("string"), F.lit(".log")))
+    files = parsed_lines(spark, root).groupBy("log_path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("level") == F.lit(ERROR), 1)).alias("n_errors"))
+    out = t.join(files, "log_path", "left")
+    return out.select("attempt_id", "run_id", "task_id", "try_number", "ok",
+                      F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
+
+
+JOBS = ["log_volume_per_try", "log_level_counts", "top_error_messages", "top_error_messages_approx", "traceback_exceptions",
         "heartbeat_gaps", "log_file_index", "failure_report"]
