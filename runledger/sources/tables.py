@@ -93,8 +93,8 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     path = table_path(root, name)
     need = list(columns) if columns else schema.fieldNames()
     df = spark.read.schema(schema).parquet(path)
-    files = df.inputFiles()
-    if files:
+    files = df._jdf.inputFiles()  # the scan's own listing, left on the JVM side: only one name crosses over
+    if len(files) > 0:
         on_disk = spark.read.parquet(files[0]).columns
         missing = [c for c in need if c not in on_disk]
         if missing:
