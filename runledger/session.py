@@ -88,11 +88,7 @@ def local_path(location: str) -> str:
     return location
 
 
-def is_local(location: str) -> bool:
-    return location.startswith("file:") or location.startswith("/") or "://" not in location
-
-
-__all__ = ["build_session", "ensure_utc", "shared_dir", "fresh_location", "local_path", "is_local", "LineageCutter",
+__all__ = ["build_session", "ensure_utc", "shared_dir", "fresh_location", "local_path", "LineageCutter",
            "SESSION_DEFAULTS"]
 
 

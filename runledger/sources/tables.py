@@ -72,14 +72,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def check_columns(df: DataFrame, required, what: str = "input") -> DataFrame:
-    """Fail early, with the names, when ``df`` lacks any of ``required``."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"{what} lacks columns {missing}; has {df.columns}")
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema.
 

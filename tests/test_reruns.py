@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 
 from runledger.plans import object_jobs, schedule_jobs, status_jobs
