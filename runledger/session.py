@@ -60,16 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
     location every executor can reach. Only when the session leaves it unset
     (local runs and tests) is a fresh local folder created and registered.
     """
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
+        return ctx_dir
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if ctx_dir.isDefined():
-        return ctx_dir.get()
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
-    local = tempfile.mkdtemp(prefix="runledger-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    spark.sparkContext.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="runledger-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_location(spark: SparkSession, job: str) -> str:
@@ -88,10 +84,6 @@ def local_path(location: str) -> str:
     return location
 
 
-__all__ = ["build_session", "ensure_utc", "shared_dir", "fresh_location", "local_path", "LineageCutter",
-           "SESSION_DEFAULTS"]
-
-
 class LineageCutter:
     """Materialises intermediate results of an iterative job as Parquet tables in the shared folder.
 

@@ -20,7 +20,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "runledger-tests", shuffle_partitions=4)
-    if not s.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="runledger-ckpt-"))
     yield s
     s.stop()
