@@ -10,8 +10,8 @@ from runledger.functions.status import KNOWN_STATES, client_failed
 LATE_AFTER_S = 3600
 
 
-def poll_problems(polls: DataFrame, steps: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
-    """One row per (obs_id, reason) for every problem of a poll.
+def with_poll_problems(polls: DataFrame, steps: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Add ``reasons``: the sorted names of every problem of each poll (empty when it is clean).
 
     * ``unknown_state``: the call succeeded (no client error, HTTP 200) but the
       state is not one the step API documents, null included;
@@ -27,4 +27,10 @@ def poll_problems(polls: DataFrame, steps: DataFrame, late_after_s: int = LATE_A
         F.when(F.coalesce(unknown_state, F.lit(False)), F.lit("unknown_state")),
         F.when(F.coalesce(late, F.lit(False)), F.lit("late")),
         F.when(F.col("_known").isNull(), F.lit("unknown_step"))))
-    return df.select("obs_id", F.explode(reasons).alias("reason"))
+    return df.withColumn("reasons", F.sort_array(reasons)).drop("_known").select(*polls.columns, "reasons")
+
+
+def poll_problems(polls: DataFrame, steps: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """One row per (obs_id, reason) for every problem of a poll."""
+    checked = with_poll_problems(polls, steps, late_after_s)
+    return checked.select("obs_id", F.explode("reasons").alias("reason"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.status import is_bad_poll
 from runledger.operators import polls as P
-from runledger.session import ensure_utc, fresh_location
+from runledger.session import LineageCutter, ensure_utc, fresh_location
 from runledger.sinks.tables import replace_table
 from runledger.sources.tables import read_table
 from runledger.sources.days import read_day
@@ -201,20 +201,19 @@ def polls_by_cluster_day(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_polls(spark: SparkSession, root: str, clean_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
-    """Check every poll; load clean ones, set the others aside with their reasons."""
-    from runledger.operators.validation import poll_problems
-    ensure_utc(spark)
+    """Check every poll; load clean ones, set the others aside with their reasons.
+
+    Each distinct poll is checked once and the checked polls are written once;
+    the clean and quarantine tables are both split from that table.
+    """
+    from runledger.operators.validation import with_poll_problems
     polls = P.distinct_polls(_polls(spark, root))
     steps = read_table(spark, root, "cluster_steps", ["step_id"])
-    reasons = poll_problems(polls, steps)
+    checked = LineageCutter(spark, "quarantine_polls").cut(with_poll_problems(polls, steps))
     base = fresh_location(spark, "quarantine_polls")
-    bad_ids = reasons.select("obs_id").distinct()
-    clean = polls.join(bad_ids, "obs_id", "left_anti")
-    quarantined = polls.join(reasons.groupBy("obs_id").agg(F.sort_array(F.collect_set("reason"))
-                                                           .alias("reasons")), "obs_id")
-    replace_table(clean, clean_path or f"{base}/clean")
-    replace_table(quarantined, quarantine_path or f"{base}/quarantine")
-    return reasons
+    replace_table(checked.where(F.size("reasons") == 0).drop("reasons"), clean_path or f"{base}/clean")
+    replace_table(checked.where(F.size("reasons") > 0), quarantine_path or f"{base}/quarantine")
+    return checked.select("obs_id", F.explode("reasons").alias("reason"))
 
 
 def distinct_steps_per_day_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

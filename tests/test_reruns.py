@@ -82,3 +82,14 @@ def test_results_do_not_depend_on_the_callers_time_zone(spark, sf_dir, duck_sf):
         assert_same(df, duck_sf, status_jobs.POLLS_BY_CLUSTER_DAY_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_quarantine_splits_every_poll_once(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="quarantine-")
+    reasons = status_jobs.quarantine_polls(spark, odd_dir, f"{base}/clean", f"{base}/bad")
+    clean, bad = spark.read.parquet(f"{base}/clean"), spark.read.parquet(f"{base}/bad")
+    n_polls = status_jobs.dedupe_polls(spark, odd_dir).count()
+    assert clean.count() + bad.count() == n_polls
+    assert clean.join(bad, "obs_id").count() == 0
+    assert {r.obs_id for r in reasons.select("obs_id").distinct().collect()} == \
+        {r.obs_id for r in bad.select("obs_id").collect()}
