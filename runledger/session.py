@@ -22,7 +22,8 @@ SESSION_DEFAULTS = {
 
 # Starting points for a large cluster (hundreds of executors, tens of terabytes per job): many
 # initial shuffle partitions that adaptive execution coalesces to ~256 MB each, 256 MB scan splits,
-# skewed join partitions split above 1 GB, and broadcasts only below the measured 64 MB.
+# skewed join partitions split above 1 GB, broadcasts only below the measured 64 MB, and streaming
+# state kept in RocksDB rather than on the executor heap.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -31,6 +32,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

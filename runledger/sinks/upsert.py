@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.session import LineageCutter
 from runledger.sinks.partitions import path_exists
 
 BUCKET = "_bucket"
@@ -39,7 +40,10 @@ def merge_into(batch: DataFrame, path: str, key_cols, merge, n_buckets: int = 64
     if path_exists(spark, path):
         current = spark.read.schema(upd.schema).parquet(path).where(F.col(BUCKET).isin(touched))
         rows = current.unionByName(upd)
-    merged = merge(rows.drop(BUCKET)).withColumn(BUCKET, bucket_of(key_cols, n_buckets)).checkpoint()
+    # Written once to the shared folder and read back: the lineage no longer points at the files
+    # about to be replaced, and the merge is computed once.
+    merged = LineageCutter(spark, "merge").cut(merge(rows.drop(BUCKET)).withColumn(BUCKET, bucket_of(key_cols,
+                                                                                                      n_buckets)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return merged
