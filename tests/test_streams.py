@@ -93,3 +93,10 @@ def test_error_counts_never_drop_late_lines(spark, feed_root, small_dir):
     paths = _slices(f"{feed_root}/log_lines.parquet", "line_no", 3, reverse=True)
     out = _feed(spark, "log_lines", paths, stream_jobs.count_errors)
     assert_same(out, duck(small_dir), stream_jobs.LOG_ERRORS_STREAM_SQL)
+
+
+def test_windowed_counts_over_restarts_emit_each_window_once(spark, feed_root, small_dir):
+    from conftest import duck
+    paths = _slices(f"{feed_root}/step_polls.parquet", "polled_at", 4)
+    out = _feed(spark, "step_polls", paths, lambda s, b: stream_jobs.run_to_sink(SP.windowed_state_counts(s), b))
+    assert_same(out, duck(small_dir), stream_jobs.POLL_COUNTS_WINDOWED_STREAM_SQL)
