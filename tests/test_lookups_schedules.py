@@ -48,6 +48,14 @@ def test_chunked_pairs_equal_a_plain_window(spark):
 
 
 def test_backfill_replaces_only_requested_days_and_reruns_the_same(spark):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")  # Spark's default
+    try:
+        _backfill_checks(spark)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def _backfill_checks(spark):
     out = tempfile.mkdtemp(prefix="backfill-") + "/table"
     d1, d2 = dt.date(2025, 9, 1), dt.date(2025, 9, 2)
     polls = spark.createDataFrame([(1, "j", dt.datetime(2025, 9, 1, 5)), (1, "j", dt.datetime(2025, 9, 1, 5)),
@@ -56,6 +64,9 @@ def test_backfill_replaces_only_requested_days_and_reruns_the_same(spark):
     first = sorted(backfill(spark, polls, [d1, d2], polls_per_cluster_for_days, out, ddl).collect())
     again = sorted(backfill(spark, polls, [d1, d2], polls_per_cluster_for_days, out, ddl).collect())
     assert first == again == [(d1, 1), (d2, 1)]
+    only_d2 = sorted(backfill(spark, polls, [d2], polls_per_cluster_for_days, out, ddl).collect())
+    assert only_d2 == [(d2, 1)]
+    assert sorted(r.ds for r in spark.read.parquet(out).collect()) == [d1, d2]  # day 1 untouched
     empty = polls.where(F.col("obs_id") == 1)  # day 2 now has no rows: its partition must be emptied
     ledger = sorted(backfill(spark, empty, [d2], polls_per_cluster_for_days, out, ddl).collect())
     assert ledger == [(d2, 0)]
