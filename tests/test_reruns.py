@@ -93,3 +93,18 @@ def test_quarantine_splits_every_poll_once(spark, odd_dir):
     assert clean.join(bad, "obs_id").count() == 0
     assert {r.obs_id for r in reasons.select("obs_id").distinct().collect()} == \
         {r.obs_id for r in bad.select("obs_id").collect()}
+
+
+def test_partition_writers_under_static_overwrite_default(spark, small_dir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")  # Spark's default
+    try:
+        out = tempfile.mkdtemp(prefix="polls-") + "/by_day"
+        full = _rows(status_jobs.partition_polls_by_day(spark, small_dir, out_path=out))
+        some_day = full[0][-1]
+        after = _rows(status_jobs.partition_polls_by_day(spark, small_dir, out_path=out, days=[some_day]))
+        assert after == full
+        path = tempfile.mkdtemp(prefix="versions-") + "/store"
+        a = _rows(object_jobs.script_latest_versions(spark, small_dir, table_path=path))
+        assert a == _rows(object_jobs.script_latest_versions(spark, small_dir, table_path=path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
