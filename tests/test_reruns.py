@@ -108,3 +108,19 @@ def test_partition_writers_under_static_overwrite_default(spark, small_dir):
         assert a == _rows(object_jobs.script_latest_versions(spark, small_dir, table_path=path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def test_catchup_keeps_other_workflows_fills_on_a_rewritten_day(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="catchup-")
+    first = schedule_jobs.catchup_pass(spark, small_dir, f"{base}/fills", f"{base}/ledger")
+    day = first.groupBy("ds").count().orderBy("count", ascending=False).first()["ds"]
+    # Forget one workflow's fill of that day in the ledger, as if it had failed: the next pass refills
+    # it and must leave the day's other fills in place.
+    one = first.where(first.ds == day).first()["workflow_id"]
+    ledger = spark.read.parquet(f"{base}/ledger")
+    kept = ledger.where(~((ledger.ds == day) & (ledger.workflow_id == one)))
+    kept.write.parquet(f"{base}/ledger2")
+    again = schedule_jobs.catchup_pass(spark, small_dir, f"{base}/fills", f"{base}/ledger2")
+    assert [(r.workflow_id, r.ds) for r in again.collect()] == [(one, day)]
+    fills = sorted((r.workflow_id, r.ds, r.n_rows) for r in spark.read.parquet(f"{base}/fills").collect())
+    assert fills == sorted((r.workflow_id, r.ds, r.n_rows) for r in first.collect())
