@@ -43,6 +43,9 @@ def build_session(master: str = "local[*]", app: str = "runledger", shuffle_part
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Listing many files (log trees, file streams) runs a parallel listing job; its default of
+    # 10,000 tasks suits a large cluster, not a few local cores.
+    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, 8 * shuffle_partitions))
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
