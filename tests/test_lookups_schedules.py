@@ -50,12 +50,12 @@ def test_chunked_pairs_equal_a_plain_window(spark):
 def test_backfill_replaces_only_requested_days_and_reruns_the_same(spark):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")  # Spark's default
     try:
-        _backfill_checks(spark)
+        _run_backfill_cases(spark)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def _backfill_checks(spark):
+def _run_backfill_cases(spark):
     out = tempfile.mkdtemp(prefix="backfill-") + "/table"
     d1, d2 = dt.date(2025, 9, 1), dt.date(2025, 9, 2)
     polls = spark.createDataFrame([(1, "j", dt.datetime(2025, 9, 1, 5)), (1, "j", dt.datetime(2025, 9, 1, 5)),
