@@ -2,8 +2,9 @@
 
 Every job writes to a sink in a fresh location under the shared folder,
 keeps its progress in a checkpoint there, and returns the sink read back as
-a table. Run against a folder that keeps receiving files, the same query
-definitions run continuously (``trigger(processingTime=...)``).
+a table. :func:`run_to_sink` and :func:`run_batches` drain what is there and
+stop; given ``processing_time`` they instead start the same query as a
+continuous one over a folder that keeps receiving files and return it.
 """
 
 from __future__ import annotations
@@ -67,15 +68,23 @@ SELECT dag_id, time_bucket(INTERVAL '1 minute', logged_at) AS minute, count(*) A
 FROM parsed WHERE ok AND level = 'ERROR' GROUP BY ALL"""
 
 
-def run_to_sink(stream: DataFrame, base: str, mode: str = "append") -> DataFrame:
+def _trigger(writer, processing_time: str | None):
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
+def run_to_sink(stream: DataFrame, base: str, mode: str = "append", processing_time: str | None = None):
     """Drain ``stream`` into a Parquet sink at ``base/sink`` with its checkpoint at ``base/checkpoint``.
 
     Rerunning with the same ``base`` resumes from the checkpoint: files
     already processed are skipped and committed batches are not written again.
+    Returns the sink as a table, or with ``processing_time`` the running query.
     """
     spark = stream.sparkSession
-    q = (stream.writeStream.format("parquet").outputMode(mode)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start(f"{base}/sink"))
+    writer = (stream.writeStream.format("parquet").outputMode(mode)
+              .option("checkpointLocation", f"{base}/checkpoint"))
+    q = _trigger(writer, processing_time).start(f"{base}/sink")
+    if processing_time:
+        return q
     run_available(q)
     return spark.read.schema(stream.schema).parquet(f"{base}/sink")
 
@@ -103,11 +112,18 @@ def failed_steps_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     return _run_to_sink(SP.failed_step_alerts(stream_table(spark, root, "step_polls")), "failed_steps_alert_stream")
 
 
-def run_batches(stream: DataFrame, base: str, handler) -> None:
-    """Drain ``stream`` through ``handler(batch, batch_id, base)``, checkpointed at ``base/checkpoint``."""
-    q = (stream.writeStream.foreachBatch(lambda df, batch_id: handler(df, batch_id, base))
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+def run_batches(stream: DataFrame, base: str, handler, processing_time: str | None = None):
+    """Drain ``stream`` through ``handler(batch, batch_id, base)``, checkpointed at ``base/checkpoint``.
+
+    With ``processing_time`` the query keeps running and is returned.
+    """
+    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: handler(df, batch_id, base))
+              .option("checkpointLocation", f"{base}/checkpoint"))
+    q = _trigger(writer, processing_time).start()
+    if processing_time:
+        return q
     run_available(q)
+    return None
 
 
 STATE_SCHEMA = ("step_id string, job_flow_id string, last_polled_at timestamp, last_state string, "
