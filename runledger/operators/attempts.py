@@ -129,3 +129,17 @@ def early_retries(tries: DataFrame, workflows: DataFrame) -> DataFrame:
     early = (due - F.unix_micros("started_at")) / F.lit(1e6)
     return (j.where(F.unix_micros("started_at") < due)
             .select("run_id", "task_id", "try_number", early.alias("early_s")))
+
+
+def retry_waits(tries: DataFrame) -> DataFrame:
+    """Each try with the wait since the previous try of its task run ended.
+
+    ``wait_s`` is ``started_at`` minus the end of the try numbered one less;
+    null for a first try or when that try has not ended. An equi-join on the
+    previous try number, so no window spans a task run.
+    """
+    prev = tries.where(F.col("ended_at").isNotNull()).select(
+        "run_id", "task_id", (F.col("try_number") + 1).alias("try_number"), F.col("ended_at").alias("_prev_end"))
+    j = tries.join(prev, ["run_id", "task_id", "try_number"], "left")
+    return j.select("run_id", "task_id", "try_number", "started_at", "ended_at", "ok",
+                    seconds_between("started_at", "_prev_end").alias("wait_s"))

@@ -88,6 +88,12 @@ SELECT run_id, task_id, try_number,
        (epoch_us(prev_end) + delay_s * 1000000 - epoch_us(started_at)) / 1e6 AS early_s
 FROM j WHERE epoch_us(started_at) < epoch_us(prev_end) + delay_s * 1000000"""
 
+RETRY_CHAINS_SQL = f"""WITH {TRIES_CTE_SQL}
+SELECT t.run_id, t.task_id, t.try_number, t.started_at, t.ended_at, t.ok,
+       (epoch_us(t.started_at) - epoch_us(p.ended_at)) / 1e6 AS wait_s
+FROM tr t LEFT JOIN tr p ON p.run_id = t.run_id AND p.task_id = t.task_id AND p.try_number = t.try_number - 1
+                         AND p.ended_at IS NOT NULL"""
+
 STUCK_RUNS_SQL = """SELECT r.run_id, r.workflow_id, r.state, a.last_report_at
 FROM dag_runs r LEFT JOIN (SELECT run_id, max(reported_at) AS last_report_at FROM task_attempts GROUP BY run_id) a
   USING (run_id)
@@ -178,6 +184,13 @@ def retry_delay_violations(spark: SparkSession, root: str) -> DataFrame:
     return A.early_retries(t, wf)
 
 
+def retry_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Every try of every task run with the wait since the previous try ended, for retry-delay tuning."""
+    t = tries(spark, root, ["attempt_id", "run_id", "task_id", "try_number", "started_at", "ended_at", "ok",
+                            "reported_at", "retries"])
+    return A.retry_waits(t)
+
+
 def stuck_runs(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1),
                silent_hours: int = 6) -> DataFrame:
     """Runs marked running or queued that have reported nothing for ``silent_hours``."""
@@ -193,4 +206,4 @@ def stuck_runs(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(
 
 
 JOBS = ["attempt_outcomes", "retry_summary", "task_durations", "duration_percentiles_approx",
-        "first_failure_per_run", "flaky_tasks", "host_failure_rates", "retry_delay_violations", "stuck_runs"]
+        "first_failure_per_run", "flaky_tasks", "host_failure_rates", "retry_delay_violations", "retry_chains", "stuck_runs"]
