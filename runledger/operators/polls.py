@@ -12,10 +12,12 @@ costs one row per map task, not one task's worth of rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.status import WAITING, poll_verdict
+from runledger.functions.status import FAILED, SUCCEEDED, WAITING, poll_verdict
 from runledger.operators.sequences import consecutive_pairs, running_count
 
 STEP_KEYS = ("job_flow_id", "step_id")
@@ -68,6 +70,44 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("verdict").agg(F.count(F.lit(1)).alias("n_steps"))
 
 
+_KEY = "decimal(38,0)"
+# Verdict codes carried in the two lowest bits of a deciding key.
+_CODES = {FAILED: 1, SUCCEEDED: 2}
+
+
+def deciding_key(verdict: Column) -> Column:
+    """One number ordering deciding polls by (polled_at, obs_id) and carrying the verdict.
+
+    ``(polled_at in microseconds + 2^55) * 2^66 + (obs_id + 2^63) * 4 + code``
+    fits a decimal(38,0) for times within a thousand years of 1970, so the
+    earliest deciding poll is a plain ``min`` -- an aggregate Spark runs on
+    its hash path -- instead of a minimum over a struct, which needs a sort.
+    Null for waiting polls.
+    """
+    code = F.when(verdict == F.lit(FAILED), F.lit(_CODES[FAILED])).when(verdict == F.lit(SUCCEEDED),
+                                                                           F.lit(_CODES[SUCCEEDED]))
+    t = (F.unix_micros("polled_at") + F.lit(1 << 55)).cast(_KEY)
+    o = F.col("obs_id").cast(_KEY) + F.lit(Decimal(1 << 63)).cast(_KEY)
+    return t * F.lit(Decimal(1 << 66)).cast(_KEY) + o * F.lit(4).cast(_KEY) + code.cast(_KEY)
+
+
+def step_verdict_counts(polls: DataFrame, strict: bool = False, keys=STEP_KEYS) -> DataFrame:
+    """Steps per verdict, when only the verdict of each step is needed.
+
+    Same answer as :func:`resolve_steps` followed by :func:`verdict_counts`,
+    but the per-step aggregate is a hash aggregate of one number per poll,
+    with map-side partial aggregation; repeated deliveries do not change a
+    minimum, so no deduplication is needed.
+    """
+    v = polls.select(*keys, "obs_id", "polled_at", poll_verdict(strict=strict).alias("verdict"))
+    per_step = v.groupBy(*keys).agg(F.min(deciding_key(F.col("verdict"))).alias("k"))
+    code = F.pmod(F.col("k"), F.lit(4).cast(_KEY))
+    verdict = (F.when(F.col("k").isNull(), F.lit(WAITING))
+               .when(code == F.lit(_CODES[FAILED]), F.lit(FAILED))
+               .otherwise(F.lit(SUCCEEDED)))
+    return per_step.groupBy(verdict.alias("verdict")).agg(F.count(F.lit(1)).alias("n_steps"))
+
+
 def _day_chunk() -> Column:
     return F.floor(F.unix_micros("polled_at") / F.lit(86_400_000_000))
 

@@ -134,7 +134,9 @@ def _polls(spark: SparkSession, root: str) -> DataFrame:
 
 def step_status_report(spark: SparkSession, root: str) -> DataFrame:
     """How many polled steps succeeded, failed or are still waiting."""
-    return P.verdict_counts(P.resolve_steps(_polls(spark, root)))
+    polls = read_table(spark, root, "step_polls",
+                       ["obs_id", "polled_at", "job_flow_id", "step_id", "client_error", "http_status", "state"])
+    return P.step_verdict_counts(polls)
 
 
 def step_verdicts_frame(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:

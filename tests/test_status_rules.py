@@ -60,3 +60,17 @@ def test_state_segments_treat_null_as_equal(spark):
             (3, _t(2), "j", "s", False, 200, "RUNNING"), (4, _t(3), "j", "s", False, 200, None)]
     segs = sorted((r.seq, r.state, r.n_polls) for r in P.state_segments(spark.createDataFrame(rows, SCHEMA)).collect())
     assert segs == [(1, None, 2), (2, "RUNNING", 1), (3, None, 1)]
+
+
+def test_hash_path_counts_equal_the_struct_path(spark, odd_dir):
+    from runledger.sources.tables import read_table
+    polls = read_table(spark, odd_dir, "step_polls")
+    for strict in (False, True):
+        fast = sorted(tuple(r) for r in P.step_verdict_counts(polls, strict=strict).collect())
+        slow = sorted(tuple(r) for r in P.verdict_counts(P.resolve_steps(polls, strict=strict)).collect())
+        assert fast == slow
+    # made-up polls: ties in polled_at are broken by obs_id, and negative ids still order correctly
+    rows = [(-5, _t(1), "j", "s", False, 200, "COMPLETED"), (7, _t(1), "j", "s", False, 200, "FAILED"),
+            (3, _t(0), "j", "t", False, 200, "FAILED"), (2, _t(0), "j", "t", False, 200, "COMPLETED")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(tuple(r) for r in P.step_verdict_counts(df).collect()) == [("succeeded", 2)]
