@@ -91,6 +91,30 @@ def deciding_key(verdict: Column) -> Column:
     return t * F.lit(Decimal(1 << 66)).cast(_KEY) + o * F.lit(4).cast(_KEY) + code.cast(_KEY)
 
 
+def _decode(k: Column):
+    """``(verdict, decided_at)`` from a deciding key (waiting and null when there is none)."""
+    code = F.pmod(k, F.lit(4).cast(_KEY))
+    verdict = (F.when(k.isNull(), F.lit(WAITING))
+               .when(code == F.lit(_CODES[FAILED]), F.lit(FAILED))
+               .otherwise(F.lit(SUCCEEDED)))
+    micros = F.expr(f"k div {1 << 66}BD") - F.lit(1 << 55)
+    return verdict, F.timestamp_micros(micros)
+
+
+def resolve_steps_lean(polls: DataFrame, strict: bool = False, keys=STEP_KEYS) -> DataFrame:
+    """Each step's ``verdict``, ``decided_at`` and ``first_seen_at``, on the hash-aggregate path.
+
+    For jobs that do not need the deciding poll's raw state text: the same
+    verdicts and times as :func:`resolve_steps`, from one number per poll.
+    """
+    keys = list(keys)
+    v = polls.select(*keys, "obs_id", "polled_at", poll_verdict(strict=strict).alias("verdict"))
+    per_step = v.groupBy(*keys).agg(F.min(deciding_key(F.col("verdict"))).alias("k"),
+                                    F.min("polled_at").alias("first_seen_at"))
+    verdict, decided_at = _decode(F.col("k"))
+    return per_step.select(*keys, verdict.alias("verdict"), decided_at.alias("decided_at"), "first_seen_at")
+
+
 def step_verdict_counts(polls: DataFrame, strict: bool = False, keys=STEP_KEYS) -> DataFrame:
     """Steps per verdict, when only the verdict of each step is needed.
 
@@ -101,10 +125,7 @@ def step_verdict_counts(polls: DataFrame, strict: bool = False, keys=STEP_KEYS)
     """
     v = polls.select(*keys, "obs_id", "polled_at", poll_verdict(strict=strict).alias("verdict"))
     per_step = v.groupBy(*keys).agg(F.min(deciding_key(F.col("verdict"))).alias("k"))
-    code = F.pmod(F.col("k"), F.lit(4).cast(_KEY))
-    verdict = (F.when(F.col("k").isNull(), F.lit(WAITING))
-               .when(code == F.lit(_CODES[FAILED]), F.lit(FAILED))
-               .otherwise(F.lit(SUCCEEDED)))
+    verdict, _ = _decode(F.col("k"))
     return per_step.groupBy(verdict.alias("verdict")).agg(F.count(F.lit(1)).alias("n_steps"))
 
 

@@ -16,7 +16,7 @@ NON_BLOCKING_POLICY = "CONTINUE"
 
 def with_verdicts(steps: DataFrame, verdicts: DataFrame, keys=("job_flow_id", "step_id")) -> DataFrame:
     """Attach each submitted step's verdict; a step never polled is waiting."""
-    v = verdicts.select(*keys, "verdict", "state", "decided_at", "first_seen_at")
+    v = verdicts.select(*keys, "verdict", "decided_at", "first_seen_at")
     out = steps.join(v, list(keys), "left")
     return out.withColumn("verdict", F.coalesce("verdict", F.lit(WAITING)))
 

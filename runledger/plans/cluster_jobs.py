@@ -122,8 +122,9 @@ def _submitted(spark: SparkSession, root: str, cols=None) -> DataFrame:
     """cluster_steps rows with their verdicts."""
     ensure_utc(spark)
     steps = read_table(spark, root, "cluster_steps", cols)
-    verdicts = P.resolve_steps(read_table(spark, root, "step_polls"))
-    return S.with_verdicts(steps, verdicts)
+    polls = read_table(spark, root, "step_polls",
+                       ["obs_id", "polled_at", "job_flow_id", "step_id", "client_error", "http_status", "state"])
+    return S.with_verdicts(steps, P.resolve_steps_lean(polls))
 
 
 def _per_cluster(submitted: DataFrame) -> DataFrame:

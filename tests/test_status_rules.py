@@ -74,3 +74,13 @@ def test_hash_path_counts_equal_the_struct_path(spark, odd_dir):
             (3, _t(0), "j", "t", False, 200, "FAILED"), (2, _t(0), "j", "t", False, 200, "COMPLETED")]
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted(tuple(r) for r in P.step_verdict_counts(df).collect()) == [("succeeded", 2)]
+
+
+def test_lean_resolution_equals_full_resolution(spark, odd_dir):
+    from runledger.sources.tables import read_table
+    polls = read_table(spark, odd_dir, "step_polls")
+    cols = ["job_flow_id", "step_id", "verdict", "decided_at", "first_seen_at"]
+    for strict in (False, True):
+        lean = sorted(tuple(r) for r in P.resolve_steps_lean(polls, strict=strict).select(*cols).collect())
+        full = sorted(tuple(r) for r in P.resolve_steps(polls, strict=strict).select(*cols).collect())
+        assert lean == full
