@@ -96,6 +96,7 @@ SELECT t.attempt_id, t.run_id, t.task_id, t.try_number, t.ok, coalesce(f.n_lines
 FROM t LEFT JOIN files f USING (log_path)"""
 
 TRACEBACK_HEADER = "Traceback (most recent call last):"
+_KEY = "decimal(38,0)"
 # White space trimmed from both ends of a workflow name: space, tab, LF, CR, form feed, vertical tab.
 _EDGE_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
 
@@ -168,18 +169,25 @@ def heartbeat_gaps(spark: SparkSession, root: str, max_gap_s: int = 3600) -> Dat
     Lines are bucketed by ``max_gap_s`` of time: two lines in one bucket are
     less than ``max_gap_s`` apart, so every long silence runs from the last
     line of a bucket to the first line of the next non-empty one. Only one
-    summary row per (file, bucket) reaches the window, however large the file.
+    summary row per (file, bucket) reaches the window, however large the file,
+    and the summary is a hash aggregate of one packed number per line.
     """
     p = parsed_lines(spark, root).where(F.col("logged_at").isNotNull())
     bucket = F.floor(F.unix_micros("logged_at") / F.lit(max_gap_s * 1_000_000))
-    rec = F.struct("logged_at", "line_no")
-    summary = p.groupBy("log_path", bucket.alias("b")).agg(F.min(rec).alias("first"), F.max(rec).alias("last"))
+    # (logged_at, line_no) packed into one decimal, so first and last line per bucket are plain
+    # min and max on the hash-aggregate path.
+    key = ((F.unix_micros("logged_at") + F.lit(1 << 55)).cast(_KEY) * F.lit(1 << 32).cast(_KEY)
+           + F.col("line_no").cast(_KEY))
+    summary = p.groupBy("log_path", bucket.alias("b")).agg(F.min(key).alias("first"), F.max(key).alias("last"))
     w = Window.partitionBy("log_path").orderBy("b")
     s = summary.select("log_path", F.lag("last").over(w).alias("prev"), "first")
-    gap = (F.unix_micros("first.logged_at") - F.unix_micros("prev.logged_at")) / F.lit(1e6)
+
+    def at(k):
+        return F.timestamp_micros(F.expr(f"{k} div {1 << 32}BD") - F.lit(1 << 55))
+
+    gap = (F.unix_micros(at("first")) - F.unix_micros(at("prev"))) / F.lit(1e6)
     return (s.where(F.col("prev").isNotNull())
-            .select("log_path", F.col("prev.logged_at").alias("gap_start"), F.col("first.logged_at").alias("gap_end"),
-                    gap.alias("gap_s"))
+            .select("log_path", at("prev").alias("gap_start"), at("first").alias("gap_end"), gap.alias("gap_s"))
             .where(F.col("gap_s") > F.lit(float(max_gap_s))))
 
 
