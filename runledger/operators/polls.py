@@ -1,13 +1,14 @@
 """Operators over step status polls.
 
 Polls may be delivered more than once; copies share ``obs_id`` and are
-identical. Every operator here first collapses copies with a full-row
-``distinct`` over only the columns it needs: that is a hash aggregate with
-map-side partial aggregation, shuffled on ``obs_id``-bearing rows, so no step
-or cluster key -- however hot -- concentrates the deduplication in one task.
-Later aggregates (min over a struct, counts) are all partially aggregated
-before their shuffle, so a step or cluster holding a third of all polls
-costs one row per map task, not one task's worth of rows.
+identical. Operators that count or list polls first collapse copies with a
+full-row ``distinct`` over only the columns they need: a hash aggregate with
+map-side partial aggregation, shuffled on whole rows, so no step or cluster
+key -- however hot -- concentrates the deduplication in one task. Operators
+that only take minima skip it, since a repeated delivery cannot change a
+minimum. Per-step aggregates are partially aggregated before their shuffle,
+so a step or cluster holding a third of all polls costs one row per map
+task, not one task's worth of rows.
 """
 
 from __future__ import annotations
