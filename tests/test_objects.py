@@ -88,3 +88,14 @@ def test_build_manifests_from_requirement_rows(spark):
                    2: "bootstrap_scripts/5029642ed557f09586cbff9674a77f22216295ff.sh",
                    3: "bootstrap_scripts/3275c121fe9a237cd8c4b2245e21c84404726f56.sh",
                    4: "bootstrap_scripts/164ddca79cdf3e1b070bf4667a51bf5b64dc0cb3.sh"}
+
+
+def test_read_objects_for_given_keys(spark):
+    root = tempfile.mkdtemp(prefix="objects-")
+    # made-up objects for the test
+    objs = spark.createDataFrame([("b", "k1", b"one"), ("b", "k2", b"two"), ("c", "k1", b"")],
+                                 "bucket string, obj_key string, content binary")
+    write_objects(objs, root)
+    keys = spark.createDataFrame([("b/k2",), ("c/k1",), ("missing",)], "obj_key string")
+    got = sorted((r.obj_key, bytes(r.content)) for r in read_objects(spark, root, keys).collect())
+    assert got == [("b/k2", b"two"), ("c/k1", b"")]
