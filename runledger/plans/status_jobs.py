@@ -256,7 +256,7 @@ def partition_polls_by_day(spark: SparkSession, root: str, out_path: str | None
                             (F.col("polled_at") < F.lit(hi).cast("timestamp")))
     out = out_path or fresh_location(spark, "partition_polls_by_day")
     staged = P.distinct_polls(polls).withColumn("ds", F.to_date("polled_at"))
-    return load_by_day(staged, out)
+    return load_by_day(staged, out, spread_col="obs_id")
 
 
 JOBS = ["step_status_report", "step_verdicts", "step_verdicts_strict", "classify_polls",
