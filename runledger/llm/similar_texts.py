@@ -28,7 +28,8 @@ RECALL = 0.999
 SAMPLES = 64
 # Groups up to this size are compared directly.
 SMALL = 500
-SPLITS = 4
+# How often a group is split before what is still large is compared in tiles.
+SPLITS = 2
 # Rows, of many groups, that are compared in one call.
 TASK_ROWS = 2000
 
@@ -36,14 +37,14 @@ _SEEDS = mix(np.arange(1001, 1001 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 
 
 def runs_needed(similarity: float, recall: float) -> int:
-    """Runs until a pair just at the threshold has met with probability ``recall``.
+    """Runs until a pair just at the threshold has met with probability ``recall``, were all its groups large.
 
     A group is split by one sample, or by two in a share of cases that keeps
     the expected number of places where such a pair stays together at one.
     """
     twice = 1 / similarity - 1
     parted = (1 - twice) * (1 - similarity) + twice * (1 - similarity) ** 2
-    return math.ceil(math.log(1 - recall) / math.log(parted)) + 1
+    return math.ceil(math.log(1 - recall) / math.log(1 - (1 - parted) ** SPLITS))
 
 
 def sampled_sets(docs: DataFrame) -> DataFrame:
