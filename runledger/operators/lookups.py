@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 
 def pick_or_override(requests: DataFrame, candidates: DataFrame, on: str, order_by, index_col: str,
-                     override_col: str, candidate_col: str, on_missing: str = "null",
-                     candidates_bounded: bool = False) -> DataFrame:
+                     override_col: str, candidate_col: str, on_missing: str = "null") -> DataFrame:
     """Add ``picked``: the request's override if non-null (even empty), else a candidate.
 
     The candidate is the ``index_col``-th of the request's group in
@@ -16,8 +15,6 @@ def pick_or_override(requests: DataFrame, candidates: DataFrame, on: str, order_
     the last. Out of range (or no candidates) gives null, or raises when
     ``on_missing='error'``. Each candidate carries both its index from the
     front and from the back, so the lookup stays a single equi-join.
-    ``candidates_bounded`` broadcasts the candidates; pass it only for a
-    table whose size is fixed.
     """
     if on_missing not in ("null", "error"):
         raise ValueError("on_missing must be 'null' or 'error'")
@@ -28,8 +25,6 @@ def pick_or_override(requests: DataFrame, candidates: DataFrame, on: str, order_
     both = ranked.select(F.col(on).alias("_on"),
                          F.explode(F.array(F.col("_pos"), F.col("_pos") - F.col("_n"))).alias("_idx"),
                          F.col(candidate_col).alias("_cand"))
-    if candidates_bounded:
-        both = F.broadcast(both)
     cond = (F.col(on) == F.col("_on")) & (F.col(index_col) == F.col("_idx")) & F.col(override_col).isNull()
     out = requests.join(both, cond, "left")
     picked = F.when(F.col(override_col).isNotNull(), F.col(override_col)).otherwise(F.col("_cand"))

@@ -246,7 +246,7 @@ def _picks(spark: SparkSession, root: str) -> DataFrame:
     # subnets is a fixed-size listing (it does not grow with the run history): safe to broadcast.
     return pick_or_override(clusters, subnets, on="region", order_by=["listed_pos", "subnet_id"],
                             index_col="subnet_index", override_col="subnet_override",
-                            candidate_col="subnet_id", on_missing="null", candidates_bounded=True)
+                            candidate_col="subnet_id", on_missing="null")
 
 
 def pick_subnet(spark: SparkSession, root: str) -> DataFrame:

@@ -251,9 +251,11 @@ def partition_polls_by_day(spark: SparkSession, root: str, out_path: str | None
     ensure_utc(spark)
     polls = _polls(spark, root)
     if days is not None:
-        lo, hi = min(days), max(days) + dt.timedelta(days=1)
-        polls = polls.where((F.col("polled_at") >= F.lit(lo).cast("timestamp")) &
-                            (F.col("polled_at") < F.lit(hi).cast("timestamp")))
+        wanted = F.lit(False)
+        for day in days:
+            start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+            wanted |= (F.col("polled_at") >= start) & (F.col("polled_at") < end)
+        polls = polls.where(wanted)
     out = out_path or fresh_location(spark, "partition_polls_by_day")
     staged = P.distinct_polls(polls).withColumn("ds", F.to_date("polled_at"))
     return load_by_day(staged, out, spread_col="obs_id")

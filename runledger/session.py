@@ -46,6 +46,8 @@ def build_session(master: str = "local[*]", app: str = "runledger", shuffle_part
     # Listing many files (log trees, file streams) runs a parallel listing job; its default of
     # 10,000 tasks suits a large cluster, not a few local cores.
     conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, 8 * shuffle_partitions))
+    if not master.startswith("local"):
+        conf.update(CLUSTER_SETTINGS)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -63,13 +65,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sink tables and lineage cuts.
 
     On a cluster this is ``spark.checkpoint.dir`` as the deployment sets it, a
-    location every executor can reach. Only when the session leaves it unset
-    (local runs and tests) is a fresh local folder created and registered.
+    location every executor can reach. A local session may leave it unset and
+    gets a fresh local folder; on a cluster that is an error.
     """
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf_dir and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="runledger-"))
     return spark.sparkContext.getCheckpointDir()
 

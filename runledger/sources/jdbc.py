@@ -22,7 +22,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
         bounds_sql = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
         b = (spark.read.format("jdbc").option("url", url).option("dbtable", bounds_sql)
              .options(**options).load().first())
-        if b is not None and b["lo"] is not None:
-            reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(b["lo"]))
-                      .option("upperBound", str(b["hi"])).option("numPartitions", str(num_partitions)))
+        if b is not None and b[0] is not None:
+            reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(b[0]))
+                      .option("upperBound", str(b[1])).option("numPartitions", str(num_partitions)))
     return reader.load()

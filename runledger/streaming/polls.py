@@ -7,7 +7,6 @@ restarted from its checkpoint neither repeats nor skips output.
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,13 +49,10 @@ def windowed_state_counts(polls: DataFrame, width: str = "5 minutes", watermark:
     return agg.select(F.col("w.start").alias("window_start"), "state", "n_polls")
 
 
-def _alert_step(retention_ms: int):
+def _alert_step():
     """Per-step state: alert on the step's first deciding poll if it failed, then remember the step."""
 
     def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()  # retention over: the step will not be polled again
-            return
         if state.exists:
             return  # decided earlier: later polls change nothing
         first = None
@@ -70,7 +66,6 @@ def _alert_step(retention_ms: int):
             return
         at_ms = int(pd.Timestamp(first["polled_at"]).value // 1_000_000)
         state.update((True, at_ms * 1000, int(first["obs_id"]), first["verdict"], first["state"]))
-        state.setTimeoutTimestamp(max(at_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
         if first["verdict"] == FAILED:
             yield pd.DataFrame({"job_flow_id": [key[0]], "step_id": [key[1]], "state": [first["state"]],
                                 "decided_at": [first["polled_at"]]})
@@ -78,14 +73,13 @@ def _alert_step(retention_ms: int):
     return step
 
 
-def failed_step_alerts(polls: DataFrame, watermark: str = "1 hour", retention: dt.timedelta = dt.timedelta(days=1),
-                       strict: bool = False) -> DataFrame:
+def failed_step_alerts(polls: DataFrame, watermark: str = "1 hour", strict: bool = False) -> DataFrame:
     """One alert per step whose first final verdict is ``failed``, emitted as soon as it is seen.
 
     Only deciding (non-waiting) polls enter the state operator. Within a
     micro-batch the earliest deciding poll of a step decides; the step is then
-    remembered (a tombstone) for ``retention`` past its decision, so a poll
-    after the final state, or a redelivery, never alerts twice. A deciding
+    remembered for good, so a poll after the final state, or a redelivery,
+    never alerts twice however late it comes; keep the state in RocksDB. A deciding
     poll that arrives after a later one was already decided on cannot retract
     the alert.
     """
@@ -93,9 +87,8 @@ def failed_step_alerts(polls: DataFrame, watermark: str = "1 hour", retention: d
          .withColumn("verdict", poll_verdict(strict=strict))
          .where(F.col("verdict") != F.lit(WAITING))
          .select("job_flow_id", "step_id", "obs_id", "polled_at", "verdict", "state"))
-    retention_ms = int(retention.total_seconds() * 1000)
     return p.groupBy("job_flow_id", "step_id").applyInPandasWithState(
-        _alert_step(retention_ms), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _alert_step(), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def merge_latest_polls(batch: DataFrame, store_path: str, n_buckets: int = 64) -> DataFrame:

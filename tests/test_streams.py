@@ -100,3 +100,22 @@ def test_windowed_counts_over_restarts_emit_each_window_once(spark, feed_root, s
     paths = _slices(f"{feed_root}/step_polls.parquet", "polled_at", 4)
     out = _feed(spark, "step_polls", paths, lambda s, b: stream_jobs.run_to_sink(SP.windowed_state_counts(s), b))
     assert_same(out, duck(small_dir), stream_jobs.POLL_COUNTS_WINDOWED_STREAM_SQL)
+
+
+def test_stream_reads_files_much_older_than_the_newest(spark, small_dir, tmp_path):
+    import os
+    import shutil
+    import time
+
+    from runledger.streaming.sources import run_available, stream_table
+    table = tmp_path / "step_polls.parquet"
+    table.mkdir()
+    for name, age_days in (("new", 0), ("old", 30)):
+        shutil.copy(os.path.join(small_dir, "step_polls.parquet"), table / f"{name}.parquet")
+        then = time.time() - age_days * 86400
+        os.utime(table / f"{name}.parquet", (then, then))
+        run_available(stream_table(spark, str(tmp_path), "step_polls").writeStream.format("parquet")
+                      .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+                      .start(str(tmp_path / "out")))
+    whole = spark.read.parquet(os.path.join(small_dir, "step_polls.parquet")).count()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2 * whole
