@@ -67,6 +67,16 @@ def test_exact_dedup_keeps_the_largest_id(spark, docs, tmp_path):
                                 "text_sha256": hashlib.sha256(text).hexdigest()}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exact_copies_match_their_sql(spark, folder):
+    import duckdb
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{root}/documents.parquet')")
+    expected = con.execute(exact_dedup.EXACT_COPIES_SQL).fetchall()
+    assert sorted(map(tuple, exact_dedup.exact_copies(spark, root).collect())) == sorted(expected)
+
+
 def test_exact_dedup_index_outlives_its_session_object(spark, docs, tmp_path):
     location = f"file://{tmp_path}/index"
     exact_dedup.DigestIndex(spark, location, 3).add(docs.where("doc_id < 20"))
