@@ -5,7 +5,10 @@ Every string of the minimum length is filed under the smallest hash among its
 once, is never moved. Where different surroundings share such a piece, their
 bytes are joined into one block and a Burrows-Wheeler transform finds the
 strings they have in common: prefixes grow by one byte at a time, breadth
-first, from shorter to longer, and stop at the minimum length.
+first, from shorter to longer, and stop at the minimum length. A piece with
+very many surroundings, as at the edges of a passage that countless documents
+quote, is too large for one block; its strings are filed once more, each under
+the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ from runledger.llm.text_arrays import SubstringHashes, pieces, utf8
 
 LENGTH = 100
 PIECE = 32
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+# A piece with more surroundings than this is not joined into a block.
+MOST_SPANS = 1000
+# Bytes of surroundings whose strings are filed one by one in one step.
+STRING_BYTES = 1 << 19
 # Ends each surrounding in a block; no UTF-8 text holds this byte.
 BORDER = 255
 
@@ -118,6 +125,21 @@ def anchored(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     doc = np.searchsorted(offsets, begin, "right") - 1
     ids, start = batch.column("doc_id").to_numpy()[doc], begin - offsets[doc]
     span, piece = hashes.of(begin, end + length - 1).view(np.int64), at_piece[filed[begin].astype(np.int64)].view(np.int64)
+    return filed_runs(piece, span, ids, start, end - begin)
+
+
+def every_string(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Each string of the batch's surroundings as a run of one, filed under the hash of its bytes."""
+    data, offsets = utf8(batch.column("bytes"))
+    run, ids, start = (batch.column(c).to_numpy().astype(np.int64) for c in ("run", "doc_id", "start"))
+    place = np.arange(run.sum()) - np.repeat(np.cumsum(run) - run, run)
+    span = SubstringHashes(data).windows(length)[np.repeat(offsets[:-1], run) + place].view(np.int64)
+    return filed_runs(span, span, np.repeat(ids, run), np.repeat(start, run) + place, np.ones(len(span), np.int64))
+
+
+def filed_runs(piece: np.ndarray, span: np.ndarray, ids: np.ndarray, start: np.ndarray,
+               run: np.ndarray) -> pa.RecordBatch:
+    """Runs as a batch; those whose span occurred before within it lose their ``span`` and go anywhere."""
     order = np.lexsort((start, ids, span))
     new = np.append(True, np.diff(span[order]) != 0)[:len(order)]
     repeated = np.zeros(len(order), bool)
@@ -125,12 +147,16 @@ def anchored(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     repeated[order] = (ids[order] != ids[lead]) | (start[order] != start[lead])
     return pa.RecordBatch.from_arrays(
         [pa.array(np.where(repeated, ids, piece)), pa.array(span, mask=repeated), pa.array(ids),
-         pa.array(start.astype(np.int32)), pa.array((end - begin).astype(np.int32))],
+         pa.array(start.astype(np.int32)), pa.array(run.astype(np.int32))],
         ["piece", "span", "doc_id", "start", "run"])
 
 
 def settle_equal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep what repeats: later runs with an equal span, and runs whose piece has several spans (``open``)."""
+    """Keep what repeats: later runs with an equal span, and one run of each span where a piece has several.
+
+    ``spans`` is the number of spans of the piece for the latter, whose
+    strings are still to be compared, and 0 for the former.
+    """
     held = list(batches)
     if not held:
         return
@@ -146,12 +172,14 @@ def settle_equal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     lead = np.flatnonzero(new_span)[np.cumsum(new_span) - 1]
     later = (ids != ids[lead]) | (start != start[lead])
     spans = np.add.reduceat(new_span.astype(int), np.flatnonzero(new_piece)) if n else np.zeros(0, int)
-    several = (spans > 1)[np.cumsum(new_piece) - 1] & new_span
-    keep = later | several
-    names = ["piece", "doc_id", "start", "run", "open"]
-    yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (piece, ids, start, run, several)], names)
+    spans = np.where(new_span, spans[np.cumsum(new_piece) - 1], 0)
+    spans[spans == 1] = 0
+    keep = later | (spans > 0)
+    names = ["piece", "doc_id", "start", "run", "spans"]
+    yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (piece, ids, start, run, spans)], names)
     for batch in done.to_batches():
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:4]), pa.array([False] * len(batch))], names)
+        none = pa.array(np.zeros(len(batch), np.int64))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:4]), none], names)
 
 
 def repeats_in_block(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -180,19 +208,29 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in pieces(batches):
             yield anchored(batch, length)
 
-    filed = docs.select("doc_id", "text").mapInArrow(file, "piece long, span long, doc_id long, start int, run int")
-    found = stage(filed.repartition("piece").mapInArrow(
-        settle_equal_spans, "piece long, doc_id long, start int, run int, open boolean"), "repeat-runs")
-    asked = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("piece", "start", "run")).alias("asked"))
-    size = found.where("open").agg(F.sum(F.col("run") + length)).first()[0] or 0
-    around = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(asked, "doc_id").select(
+    def file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "bytes", STRING_BYTES):
+            yield every_string(batch, length)
+
+    def settled(filed: DataFrame) -> DataFrame:
+        return filed.repartition("piece").mapInArrow(
+            settle_equal_spans, "piece long, doc_id long, start int, run int, spans long")
+
+    columns = "piece long, span long, doc_id long, start int, run int"
+    found = stage(settled(docs.select("doc_id", "text").mapInArrow(file, columns)), "repeat-runs")
+    asked = found.where("spans > 0").groupBy("doc_id").agg(
+        F.collect_list(F.struct("piece", "start", "run", "spans")).alias("asked"))
+    around = stage(docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(asked, "doc_id").select(
         "doc_id", "data", F.inline("asked")).select(
-        "doc_id", "piece", "start", "run",
-        F.substring("data", F.col("start") + 1, F.col("run") + length - 1).alias("bytes"))
+        "doc_id", "piece", "start", "run", "spans",
+        F.substring("data", F.col("start") + 1, F.col("run") + length - 1).alias("bytes")), "repeat-surroundings")
+    few = around.where(F.col("spans") <= MOST_SPANS)
+    size = few.agg(F.sum(F.col("run") + length)).first()[0] or 0
     block = F.pmod(F.xxhash64("piece"), F.lit(size // BLOCK_BYTES + 1))
-    shared = around.groupBy(block).applyInPandas(lambda rows: repeats_in_block(rows, length),
-                                                 "doc_id long, start int, run int")
-    return found.where("NOT open").select("doc_id", "start", "run").union(shared)
+    shared = few.groupBy(block).applyInPandas(lambda rows: repeats_in_block(rows, length),
+                                              "doc_id long, start int, run int")
+    common = settled(around.where(F.col("spans") > MOST_SPANS).mapInArrow(file_strings, columns))
+    return found.where("spans = 0").union(common).select("doc_id", "start", "run").union(shared)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

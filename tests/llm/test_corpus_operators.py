@@ -87,7 +87,9 @@ def test_exact_dedup_index_outlives_its_session_object(spark, docs, tmp_path):
     assert exact_dedup.DigestIndex(spark, location, 3).add(docs.where("false")).count() == 0
 
 
-def test_repeated_strings_match_brute_force(docs):
+@pytest.mark.parametrize("most_spans", [repeats.MOST_SPANS, 2, 0])
+def test_repeated_strings_match_brute_force(docs, monkeypatch, most_spans):
+    monkeypatch.setattr(repeats, "MOST_SPANS", most_spans)
     found = by_id(repeats.remove_repeats(docs, 40))
     seen = set()
     for i, text in TEXTS.items():
