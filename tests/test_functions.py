@@ -65,3 +65,13 @@ def test_json_text_must_be_one_whole_value(spark):
              "1,2": "invalid", "": "invalid", " 1.50 ": "number", "null": "null", '"a"': "string", "true": "boolean"}
     df = spark.createDataFrame([(v,) for v in kinds], "v string")
     assert {r["v"]: r["k"] for r in df.select("v", json_kind(df["v"]).alias("k")).collect()} == kinds
+
+
+def test_numbers_keep_their_text(spark):
+    from runledger.functions.jsonvalue import json_values
+    rows = [('[1e5, "2.50", {"z": 1.50, "s": "a\\"7"}, null, -0.10]',), ("1.50",), ('["x"]',), ("[]",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "v string").select(json_values(F.col("v"))).collect()]
+    assert got == [["1e5", "2.50", '{"z":1.50,"s":"a\\"7"}', None, "-0.10"], ["1.50"], ["x"], []]
+    params = spark.sql("""SELECT DATE '2020-01-02' AS ds, '{"p": {"z": 1.50}, "n": 1e5}' AS params""")
+    row = with_run_params(params, params=("p", "n")).first()
+    assert (row["p"], row["n"]) == ('{"z":1.50}', "1e5")
