@@ -95,8 +95,13 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
         F.count(F.when(F.col("tries_used") > 1, 1)).alias("n_retried"))
 
 
-def finished(tries: DataFrame) -> DataFrame:
-    return tries.where(F.col("ended_at").isNotNull()).withColumn(
+def finished(reports: DataFrame) -> DataFrame:
+    """Tries that have ended, with ``duration_s``.
+
+    An end report speaks for its try whatever else was reported, so the others
+    are left out at the scan.
+    """
+    return latest_reports(reports.where(F.col("ended_at").isNotNull())).withColumn(
         "duration_s", seconds_between("ended_at", "started_at"))
 
 

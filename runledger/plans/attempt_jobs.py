@@ -107,6 +107,12 @@ def tries(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return A.latest_reports(read_table(spark, root, "task_attempts", columns))
 
 
+def finished_tries(spark: SparkSession, root: str, columns) -> DataFrame:
+    """The end report of each try that has ended, with its duration."""
+    ensure_utc(spark)
+    return A.finished(read_table(spark, root, "task_attempts", columns))
+
+
 def attempt_outcomes_frame(spark: SparkSession, root: str) -> DataFrame:
     t = tries(spark, root, ["attempt_id", "run_id", "workflow_id", "task_id", "try_number", "retries",
                             "ended_at", "ok", "reported_at"])
@@ -126,8 +132,8 @@ def retry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def task_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per workflow and task: finished tries, failures, mean, longest and total duration."""
-    t = A.finished(tries(spark, root, ["attempt_id", "workflow_id", "task_id", "started_at", "ended_at", "ok",
-                                       "reported_at", "retries"]))
+    t = finished_tries(spark, root, ["attempt_id", "workflow_id", "task_id", "started_at", "ended_at", "ok",
+                                     "reported_at", "retries"])
     return t.groupBy("workflow_id", "task_id").agg(
         F.count(F.lit(1)).alias("n_tries"), F.count(F.when(~F.col("ok"), 1)).alias("n_failed"),
         F.avg("duration_s").alias("mean_s"), F.max("duration_s").alias("max_s"),
@@ -141,8 +147,7 @@ def duration_percentiles_approx(spark: SparkSession, root: str, accuracy: int =
     returns values that occur in the group, with rank error at most
     ``n / accuracy``.
     """
-    t = A.finished(tries(spark, root, ["attempt_id", "task_id", "started_at", "ended_at", "reported_at",
-                                       "retries"]))
+    t = finished_tries(spark, root, ["attempt_id", "task_id", "started_at", "ended_at", "reported_at", "retries"])
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
     out = t.groupBy("task_id").agg(F.count(F.lit(1)).alias("n_tries"), q.alias("q"))
     return out.select("task_id", "n_tries", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p90_s"),
@@ -169,8 +174,8 @@ def flaky_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def host_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each worker host's finished tries and failure rate."""
-    t = A.finished(tries(spark, root, ["attempt_id", "hostname", "started_at", "ended_at", "ok", "reported_at",
-                                       "retries"]))
+    t = finished_tries(spark, root, ["attempt_id", "hostname", "started_at", "ended_at", "ok",
+                                     "reported_at", "retries"])
     out = t.groupBy("hostname").agg(F.count(F.lit(1)).alias("n_tries"),
                                     F.count(F.when(~F.col("ok"), 1)).alias("n_failed"))
     return out.withColumn("failure_rate", F.col("n_failed") / F.col("n_tries"))

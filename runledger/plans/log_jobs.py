@@ -205,11 +205,11 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Each failed task per workflow and date: failed tries, last failure time, last logged error."""
     from runledger.operators.attempts import latest_reports
     ensure_utc(spark)
-    tries = latest_reports(read_table(spark, root, "task_attempts",
-                                      ["attempt_id", "run_id", "workflow_id", "task_id", "ended_at", "ok",
-                                       "reported_at", "retries"]))
+    reports = read_table(spark, root, "task_attempts", ["attempt_id", "run_id", "workflow_id", "task_id", "ended_at",
+                                                        "ok", "reported_at", "retries"])
+    tries = latest_reports(reports.where(F.col("ended_at").isNotNull()))  # an end report always speaks for its try
     runs = read_table(spark, root, "dag_runs", ["run_id", "ds"])
-    failed = (tries.where(F.col("ended_at").isNotNull() & ~F.col("ok")).join(runs, "run_id")
+    failed = (tries.where(~F.col("ok")).join(runs, "run_id")
               .groupBy("workflow_id", "ds", "task_id")
               .agg(F.count(F.lit(1)).alias("n_failed_tries"), F.max("ended_at").alias("last_failed_at")))
     wf = read_table(spark, root, "workflows", ["workflow_id", "dag_name"])

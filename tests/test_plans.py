@@ -46,3 +46,9 @@ def test_packed_key_jobs_stay_on_the_hash_path(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert "SortAggregate" not in plan, job.__name__
         assert "HashAggregate" in plan, job.__name__
+
+
+@pytest.mark.parametrize("job", ["task_durations", "host_failure_rates", "duration_percentiles_approx", "failure_report"])
+def test_finished_tries_are_filtered_at_the_scan(spark, small_dir, job):
+    plan = catalog()[job](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ended_at)" in plan
