@@ -1,10 +1,10 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's symbols are the frequent words, one class per last byte for all
-other words, and the end of a text. A context is grown only while it is
-frequent, and kept only if what follows it differs enough from what follows
-its own suffix. A word outside the frequent ones gets its class's probability,
-divided within the class by smoothed counts over the whole training corpus.
+A context is the run of words before a word. It is tried once it occurs often
+enough in the learning texts, and kept only if what follows it differs enough
+from what follows its own suffix. Words and contexts of the whole corpus take
+part: the tree lives in hash buckets that blocks of texts send their distinct
+contexts to, so it grows with the corpus and no single process holds it.
 """
 
 from __future__ import annotations
@@ -20,237 +20,154 @@ from pyspark.sql import functions as F
 
 from runledger.llm.language import held_out
 from runledger.llm.storage import read_documents, stage
-from runledger.llm.text_arrays import SubstringHashes, lower_ascii, pieces, utf8, word_spans
+from runledger.llm.text_arrays import SubstringHashes, lower_ascii, mix, pieces, utf8, word_spans
 
-# A word or context counts as frequent from this share of all tokens on, which bounds the model's size.
-FREQUENT = 1 / 3000
-DEPTH = 3
+# Occurrences in the learning texts from which on a context is tried.
+LEAST = 16
+# Contexts up to this length are tried even where the shorter one told nothing new.
+SURE_DEPTH = 3
 # Weight, in tokens, of the shorter context when a context's own counts are smoothed.
 PRIOR = 30.0
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
+# The symbol that closes every text and also stands before it.
+END = np.uint64(0x5851F42D4C957F2D)
 
+BLOCK = {"block": "long", "doc_ids": "binary", "learn": "binary", "sizes": "binary", "vocabulary": "binary",
+         "codes": "binary", "chance": "binary", "grows": "binary", "known": "binary", "base": "binary",
+         "growing": "long"}
+BLOCK_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in BLOCK.items())
 
-def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and last byte of every lower-cased word, and each text's first word (n+1)."""
+
+def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every lower-cased word, and each text's first word (n+1)."""
     data, offsets = utf8(column)
     data = lower_ascii(data)
     starts, ends, first = word_spans(data, offsets)
-    return SubstringHashes(data).of(starts, ends), data[ends - 1], first
-
-
-class Alphabet:
-    """Symbols: the frequent words, then a class per last byte, then the end of a text."""
-
-    def __init__(self, frequent: np.ndarray):
-        self.frequent = np.sort(frequent)
-        self.end = len(frequent) + 256
-        self.size = self.end + 1
-
-    def symbols(self, hashes: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return last_bytes.astype(np.uint16)
-        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, at, len(self.frequent) + last_bytes.astype(np.int64)).astype(np.uint16)
-
-
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the words that make up at least ``FREQUENT`` of all tokens.
-
-    Such a word has that share in at least one block of texts, so blocks
-    report only their own frequent words.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            hashes, _, _ = words_of(batch.column("text"))
-            found, n = np.unique(hashes, return_counts=True)
-            often = n >= FREQUENT * len(hashes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(n[often], len(hashes)))],
-                ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.where("word = 0").agg(F.coalesce(F.max("n"), F.lit(0)).alias("n")).first()["n"]
-    kept = counts.where((F.col("word") != 0) & (F.col("n") >= total * FREQUENT)).toPandas()
-    return kept["word"].to_numpy(np.int64).view(np.uint64)
+    return SubstringHashes(data).of(starts, ends), first
 
 
-def symbol_table(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """Each text as 16-bit symbols, closed by the end symbol."""
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Texts as word codes, many to a row, each closed by the end symbol."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            hashes, last_bytes, first = words_of(batch.column("text"))
-            found = np.insert(alphabet.symbols(hashes, last_bytes), first[1:], alphabet.end).astype("<u2")
-            cuts = (first + np.arange(len(first))).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("learn"),
-                 pa.array([found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                ["doc_id", "learn", "symbols"])
-
-    return docs.select("doc_id", "learn", "text").mapInArrow(encode, "doc_id long, learn boolean, symbols binary")
-
-
-class SuffixTree:
-    """Contexts of up to ``DEPTH`` symbols with the counts of what follows them."""
-
-    def __init__(self, size: int):
-        self.size, self.end = size, size - 1
-        self.children: list[np.ndarray] = []  # by depth from 2: (context of the older symbols, latest symbol) -> context
-        self.parents: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-
-    def contexts(self, symbols: np.ndarray) -> list[np.ndarray]:
-        """For every position, its context at each depth, -1 where that context was not grown.
-
-        Texts follow each other, each closed by the end symbol, which also stands before a text.
-        """
-        before = [np.concatenate((np.full(d, self.end), symbols[:-d] if d <= len(symbols) else []))[
-            :len(symbols)].astype(np.int64) for d in range(1, len(self.children) + 2)]
-        for d in range(1, len(before)):
-            before[d] = np.where(before[d - 1] == self.end, self.end, before[d])
-        found = [before[0]]
-        for depth, table in enumerate(self.children, 2):
-            older = before[depth - 1]
-            for d in range(2, depth):  # the context of the same length minus one, one position earlier
-                older = np.where(older >= 0, self.children[d - 2][older, before[depth - d]], -1)
-            found.append(np.where(older >= 0, table[older, before[0]], -1))
-        return found
-
-    def grow(self, counts: np.ndarray, least: float) -> int:
-        """Add the counts of the deepest contexts, and the frequent contexts one symbol longer."""
-        self.counts.append(counts)
-        older, latest = np.nonzero(counts >= least)
-        keep = latest != self.end
-        older, latest = older[keep], latest[keep]
-        table = np.full(counts.shape, -1, np.int32)
-        table[older, latest] = np.arange(len(older))
-        if len(self.counts) == 1:
-            parent = latest
-        else:  # drop the oldest symbol: the parent of the older part, extended by the latest symbol
-            parent = self.children[-1][self.parents[-1][older], latest]
-        self.children.append(table)
-        self.parents.append(parent)
-        return len(older)
-
-    def log_ratios(self, base: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """log10 of each kept context's distribution over ``base``, and the kept context that serves each one."""
-        root = (self.counts[0].sum(axis=0) + PRIOR * base) / (self.counts[0].sum() + PRIOR)
-        rows, serving = [root], []
-        for depth, counts in enumerate(self.counts):
-            parents = np.zeros(len(counts), int) if depth == 0 else serving[-1][np.maximum(self.parents[depth - 1], 0)]
-            shorter = np.stack(rows)[parents] if len(counts) else np.zeros((0, self.size))
-            total = counts.sum(axis=1, keepdims=True)
-            own = (counts + PRIOR * shorter) / (total + PRIOR)
-            gain = (counts * np.log(own / shorter)).sum(axis=1)
-            kept = gain > (counts > 0).sum(axis=1) / 2 * np.log(np.maximum(total[:, 0], 2)) / 4
-            serving.append(np.where(kept, len(rows) + np.cumsum(kept) - 1, parents))
-            rows.extend(own[kept])
-        return np.log10(np.stack(rows) / base).astype(np.float32), serving
-
-
-def follow_counts(texts: DataFrame, tree: SuffixTree, contexts: int) -> np.ndarray:
-    """How often each symbol follows each of the tree's deepest contexts, over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(contexts * tree.size, np.int64)
-        for batch in pieces(batches, "symbols"):
-            symbols = utf8(batch.column("symbols"))[0].view("<u2")
-            at = tree.contexts(symbols)[-1]
-            total += np.bincount((at * tree.size + symbols)[at >= 0], minlength=len(total))
-        table = total.reshape(contexts, tree.size)
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([table[i].tobytes() for i in used], pa.binary())],
-                                         ["context", "counts"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int64) for x in group["counts"])
-        return pd.DataFrame({"context": group["context"][:1], "counts": [total.tobytes()]})
-
-    schema = "context long, counts binary"
-    result = np.zeros((contexts, tree.size), np.int64)
-    for row in texts.select("symbols").mapInArrow(count, schema).groupBy("context").applyInPandas(
-            add, schema).toLocalIterator():
-        result[row["context"]] = np.frombuffer(row["counts"], np.int64)
-    return result
-
+        number, size, held = TaskContext.get().partitionId() << 32, 0, []
 
-def rare_word_sums(docs: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
-    """Count all words outside the alphabet and add up log10(count + 1) by document.
-
-    Blocks of texts send each bucket of word hashes their distinct words with
-    the documents that hold them. A bucket counts its words over the learning
-    texts and returns a sum per document of each block, so no row is made per
-    word. Returns ``block``, ``doc_ids`` (from one bucket), ``sums``,
-    ``known`` and ``distinct`` (learned words by last byte, once per bucket).
-    """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        held: list[tuple] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            ids, learn, hashes, last_bytes, owner = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(hashes)
-            bucket = (hashes[order] % np.uint64(buckets)).astype(np.int64)
-            order = order[np.argsort(bucket, kind="stable")]
-            cuts = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
-            rows = []
-            for b in range(buckets):
-                part = order[cuts[b]:cuts[b + 1]]
-                words, at, n = np.unique(hashes[part], return_index=True, return_counts=True)
-                rows.append((b, number, ids.tobytes() if b == 0 else b"", np.packbits(learn).tobytes(), len(ids),
-                             words.tobytes(), last_bytes[part][at].tobytes(), n.astype("<u4").tobytes(),
-                             owner[part].astype("<u4").tobytes()))
-            return pa.RecordBatch.from_pylist([dict(zip(dealt.names, r)) for r in rows], schema=dealt)
+        def block() -> pa.RecordBatch:
+            ids, learn, sizes, words = (np.concatenate(x) for x in zip(*held))
+            vocabulary, codes = np.unique(words, return_inverse=True)
+            row = (number, ids.tobytes(), learn.tobytes(), sizes.tobytes(), vocabulary.tobytes(),
+                   codes.astype("<u4").tobytes(), b"", np.packbits(np.ones(len(words), bool)).tobytes(), b"", b"",
+                   len(words))
+            return pa.RecordBatch.from_pandas(pd.DataFrame([row], columns=list(BLOCK)), preserve_index=False)
 
         for batch in pieces(batches):
-            hashes, last_bytes, first = words_of(batch.column("text"))
-            rare = alphabet.symbols(hashes, last_bytes) >= len(alphabet.frequent)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(first)) + sum(len(x[0]) for x in held)
+            hashes, first = words_of(batch.column("text"))
             held.append((batch.column("doc_id").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False),
-                         hashes[rare], last_bytes[rare], owner[rare]))
+                         np.diff(first) + 1, np.insert(hashes, first[1:], END)))
             size += batch.column("text").nbytes
             if size >= BLOCK_BYTES:
-                yield flush()
-                number, held[:], size = number + 1, [], 0
+                yield block()
+                number, size, held = number + 1, 0, []
         if held:
-            yield flush()
-
-    dealt = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("doc_ids", pa.binary()), ("learn", pa.binary()),
-                       ("docs", pa.int32()), ("words", pa.binary()), ("last_bytes", pa.binary()), ("n", pa.binary()),
-                       ("owners", pa.binary())])
-
-    def tally(group: pd.DataFrame) -> pd.DataFrame:
-        words = [np.frombuffer(x, np.uint64) for x in group["words"]]
-        counts = [np.frombuffer(x, "<u4").astype(np.int64) for x in group["n"]]
-        owners = [np.frombuffer(x, "<u4") for x in group["owners"]]
-        learned = []
-        for flags, docs_in, n, own in zip(group["learn"], group["docs"], counts, owners):
-            learn = np.unpackbits(np.frombuffer(flags, np.uint8), count=docs_in)
-            word = np.repeat(np.arange(len(n)), n)
-            learned.append(np.bincount(word, weights=learn[own], minlength=len(n)))
-        distinct, first, inverse = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-        total = np.bincount(inverse, weights=np.concatenate(learned), minlength=len(distinct))
-        last_bytes = np.concatenate([np.frombuffer(x, np.uint8) for x in group["last_bytes"]])[first]
-        classes = np.bincount(last_bytes[total > 0], minlength=256)
-        rows, at = [], 0
-        for block, ids, docs_in, n, own in zip(group["block"], group["doc_ids"], group["docs"], counts, owners):
-            mine = np.repeat(total[inverse[at:at + len(n)]], n)
-            at += len(n)
-            rows.append((block, ids, np.bincount(own, weights=np.log10(mine + 1), minlength=docs_in).tobytes(),
-                         np.bincount(own, weights=mine > 0, minlength=docs_in).astype("<u4").tobytes(),
-                         b"" if rows else classes.astype("<i8").tobytes()))
-        return pd.DataFrame(rows, columns=["block", "doc_ids", "sums", "known", "distinct"])
-
-    schema = ("bucket int, block long, doc_ids binary, learn binary, docs int, words binary, last_bytes binary, "
-              "n binary, owners binary")
-    return docs.select("doc_id", "learn", "text").mapInArrow(deal, schema).groupBy("bucket").applyInPandas(
-        tally, "block long, doc_ids binary, sums binary, known binary, distinct binary")
-
-
-def add_block(group: pd.DataFrame) -> pd.DataFrame:
-    """Add up what the buckets found for the documents of one block."""
-    ids = np.frombuffer(b"".join(group["doc_ids"]), np.int64)
-    return pd.DataFrame({"doc_id": ids, "rare_sum": sum(np.frombuffer(x, np.float64) for x in group["sums"]),
-                         "rare_known": sum(np.frombuffer(x, "<u4").astype(np.int64) for x in group["known"])})
+            yield block()
+
+    return docs.select("doc_id", "learn", "text").mapInArrow(encode, BLOCK_SCHEMA)
+
+
+class Block:
+    """One block's texts and the distinct strings (context and next word) that it asks about at one depth."""
+
+    def __init__(self, row, depth: int, buckets: int):
+        self.sizes = np.frombuffer(row.sizes, np.int64)
+        self.words = np.frombuffer(row.vocabulary, np.uint64)[np.frombuffer(row.codes, "<u4")]
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.place = np.arange(len(self.words)) - np.repeat(self.first, self.sizes)
+        self.chance = np.frombuffer(row.chance, np.float32)
+        self.at = np.flatnonzero(np.unpackbits(np.frombuffer(row.grows, np.uint8), count=len(self.words)))
+        context = np.zeros(len(self.at), np.uint64)
+        for back in range(1, depth + 1):  # the symbol before a block's first text is its last one, an end
+            context = mix(context * np.uint64(3) + self.words[self.at - back])
+        strings = mix(context * np.uint64(5) + self.words[self.at])
+        _, one, self.same = np.unique(strings, return_index=True, return_inverse=True)
+        bucket = ((context if depth else strings)[one] % np.uint64(buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.cuts = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
+        self.context, self.strings, self.one = context[one], strings[one], one
+
+    def questions(self, number: int, learn: np.ndarray) -> Iterator[tuple]:
+        learned = np.repeat(learn, self.sizes)[self.at]
+        n = np.bincount(self.same, weights=learned, minlength=len(self.one)).astype("<u4")
+        chance = self.chance[self.at[self.one]] if len(self.chance) else np.zeros(len(self.one), np.float32)
+        for b, (start, stop) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
+            if stop > start:
+                part = self.order[start:stop]
+                yield b, number, *(x[part].tobytes() for x in (self.context, self.strings, n, chance))
+
+    def answers(self, rows: pd.DataFrame, column: str, kind) -> np.ndarray:
+        """What the buckets said about each position asked for."""
+        found = np.zeros(len(self.one), kind)
+        for b, values in zip(rows["bucket"], rows[column]):
+            found[self.order[self.cuts[b]:self.cuts[b + 1]]] = np.frombuffer(values, kind)
+        return found[self.same]
+
+
+def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
+    def questions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                found = Block(row, depth, buckets).questions(row.block, np.frombuffer(row.learn, bool))
+                yield pd.DataFrame(found, columns=["bucket", "block", "contexts", "strings", "n", "chance"])
+
+    return blocks.where("growing > 0").mapInPandas(
+        questions, "bucket int, block long, contexts binary, strings binary, n binary, chance binary")
+
+
+def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
+    """Count a bucket's strings over all learning texts and decide which of its contexts are kept.
+
+    Every block gets back, for each string it asked about, its count, the
+    chance of its last word, and whether its context was kept.
+    """
+    contexts, strings, n, shorter = (np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
+        ("contexts", np.uint64), ("strings", np.uint64), ("n", "<u4"), ("chance", np.float32)))
+    _, one, same = np.unique(strings, return_index=True, return_inverse=True)
+    count = np.bincount(same, weights=n)
+    chance, kept = shorter[one].astype(float), np.ones(len(one), bool)
+    if depth:
+        _, context = np.unique(contexts[one], return_inverse=True)
+        total, followers = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
+        own = (count + PRIOR * chance) / (total[context] + PRIOR)
+        gain = np.bincount(context, weights=count * np.log(own / chance))
+        kept = ((total >= LEAST) & (gain > followers / 2 * np.log(np.maximum(total, 2)) / 4))[context]
+        chance = np.where(kept, own, chance)
+    ends = np.cumsum([len(x) // 8 for x in group["strings"]])[:-1]
+    result = group[["block", "bucket"]].copy()
+    for name, values in (("n", count.astype("<i8")), ("chance", chance.astype(np.float32)), ("kept", kept)):
+        result[name] = [x.tobytes() for x in np.split(values[same], ends)]
+    result["tokens"], result["distinct"] = 0, 0
+    result.iloc[0, -2:] = int(count.sum()), int((count > 0).sum())
+    return result
+
+
+def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int) -> dict:
+    """The block after one depth: new chances, and the positions that try a context one word longer."""
+    block = Block(row, depth, buckets)
+    n = block.answers(rows, "n", "<i8")
+    seen = np.full(len(block.words), LEAST, np.int64)  # a string nobody asked about may be frequent
+    seen[block.at] = n
+    kept = np.zeros(len(block.words), bool)
+    kept[block.at] = block.answers(rows, "kept", bool) | (depth < SURE_DEPTH)
+    changed = {}
+    if depth:
+        chance = block.chance.copy()
+        chance[block.at] = block.answers(rows, "chance", np.float32)
+    else:
+        chance = (n + 1) / cells
+        changed = {"known": np.add.reduceat((n > 0).astype(np.int64), block.first).tobytes(),
+                   "base": np.add.reduceat(np.log10(chance), block.first).tobytes()}
+    # The string that ends one position earlier is the longer context; none reaches past the start of its text.
+    grows = kept & (np.roll(seen, 1) >= LEAST) & (block.place >= depth)
+    return changed | {"chance": chance.astype(np.float32).tobytes(), "grows": np.packbits(grows).tobytes(),
+                      "growing": int(grows.sum())}
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -262,55 +179,37 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` (single words, add-one) and ``score`` (the tree), both as
     log10 of the text's probability. No learning rows leave every word unknown.
     """
-    learning = docs.where("learn")
-    alphabet = Alphabet(frequent_words(learning))
-    texts = stage(symbol_table(docs, alphabet), "lm-symbols")
-    tree, contexts, least = SuffixTree(alphabet.size), alphabet.size, 0.0
-    for depth in range(1, DEPTH + 1):
-        counts = follow_counts(texts.where("learn"), tree, contexts)
-        least = least or max(2.0, counts.sum() * FREQUENT)
-        if depth == DEPTH:
-            tree.counts.append(counts)
-        else:
-            contexts = tree.grow(counts, least)
-
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sums = stage(rare_word_sums(docs, alphabet, buckets), "lm-rare-words")
-    distinct = np.zeros(256, np.int64)
-    for row in sums.where("octet_length(distinct) > 0").select("distinct").toLocalIterator():
-        distinct += np.frombuffer(row["distinct"], "<i8")
-    seen = tree.counts[0].sum(axis=0)
-    total = int(seen.sum())
-    own_words = np.ones(alphabet.size)
-    own_words[len(alphabet.frequent):alphabet.end] = distinct
-    own_words[alphabet.end] = total > 0
-    cells = total + int(own_words.sum()) + 1
-    base = np.maximum(seen + own_words, 1)
-    ratios, serving = tree.log_ratios(base / base.sum())
-    single = np.log10(seen + 1)
-    single[len(alphabet.frequent):alphabet.end] = 0  # these words' own counts come from the buckets
-    common = seen > 0
-    common[len(alphabet.frequent):alphabet.end] = False
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "symbols"):
-            data, offsets = utf8(batch.column("symbols"))
-            symbols, first = data.view("<u2"), offsets[:-1] // 2
-            row = np.zeros(len(symbols), np.int64)
-            for found, served_by in zip(tree.contexts(symbols), serving):
-                row = np.where(found >= 0, served_by[found] if len(served_by) else row, row)
-            n = np.diff(offsets) // 2
-            known = np.add.reduceat(common[symbols].astype(np.int64), first) + batch.column("rare_known").to_numpy()
-            plain = np.add.reduceat(single[symbols], first) + batch.column("rare_sum").to_numpy() - n * np.log10(cells)
-            better = plain + np.add.reduceat(ratios[row, symbols].astype(np.float64), first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (n, known, np.full(len(n), total), plain, better))],
-                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    by_doc = sums.drop("distinct").groupBy("block").applyInPandas(
-        add_block, "doc_id long, rare_sum double, rare_known long").dropDuplicates(["doc_id"])
-    return texts.join(by_doc, "doc_id").select("doc_id", "symbols", "rare_sum", "rare_known").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = stage(text_blocks(docs), "lm-blocks")
+    depth = tokens = cells = 0
+    while depth == 0 or not blocks.where("growing > 0").isEmpty():
+        found = stage(ask(blocks, depth, buckets).groupBy("bucket").applyInPandas(
+            lambda group: tally(group, depth), "block long, bucket int, n binary, chance binary, "
+            "kept binary, tokens long, distinct long"), "lm-answers")
+        if depth == 0:
+            tokens, distinct = found.agg(F.sum("tokens"), F.sum("distinct")).first()
+            tokens, cells = tokens or 0, (tokens or 0) + (distinct or 0) + 1
+
+        def update(held: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+            row = next(held.itertuples())
+            return held.assign(**learn_answers(row, rows, depth, buckets, cells)) if row.growing else held
+
+        blocks = stage(blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(update, BLOCK_SCHEMA),
+                       "lm-blocks")
+        depth += 1
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                sizes = np.frombuffer(row.sizes, np.int64)
+                chance = np.log10(np.frombuffer(row.chance, np.float32).astype(float))
+                yield pd.DataFrame({
+                    "doc_id": np.frombuffer(row.doc_ids, np.int64), "n_tokens": sizes,
+                    "n_known": np.frombuffer(row.known, np.int64), "train_tokens": tokens,
+                    "base_score": np.frombuffer(row.base), "score": np.add.reduceat(chance, np.cumsum(sizes) - sizes)})
+
+    return blocks.mapInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, "
+                                     "base_score double, score double")
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:

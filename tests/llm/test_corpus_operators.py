@@ -207,6 +207,17 @@ def test_model_scores_against_plain_counts(spark):
     assert sum(x["score"] for x in held) > 0.8 * sum(x["base_score"] for x in held)  # every second word is certain
 
 
+def test_model_learns_rare_contexts_of_any_length(spark):
+    # Two invented openings of five words that differ in the first and end differently, among many other words.
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(400)), True) for i in range(300)]
+    rows += [(1000 + i, f"{'xy'[i % 2]} b c d e {'mn'[i % 2]}", i >= 2) for i in range(62)]
+    rows += [(2000, "x b c d e n", False)]
+    found = by_id(suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")))
+    assert found[1000]["score"] > found[2000]["score"] + 0.5
+    assert found[1000]["score"] > 0.5 * found[1000]["base_score"]
+
+
 def test_neighbours_against_exact_search(spark):
     rng = np.random.default_rng(5)
     vectors = [x.tolist() for x in rng.standard_normal((400, 12))]
