@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.storage import stage
+from runledger.llm.storage import join_to_groups, stage
 
 # JSON types by the start of the SQL type that a parsed value has.
 JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "number": ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"),
@@ -64,22 +64,26 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return chain.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("depth")).alias("depth"))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per conversation with its tool calls, each joined with its result, in an order that can be replayed.
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, others: DataFrame) -> DataFrame:
+    """One row per message: tool calls, each joined with its result, and all other turns, with a place to replay them.
 
     ``calls``: ``conv_id``, ``call_id``, ``seq``, ``name``, ``arguments``
     (JSON text) and ``after`` (call whose result it uses, or null).
     ``results``: ``conv_id``, ``call_id``, ``seq``, ``content``. ``tools``:
     ``name`` and ``parameters`` (array of ``name``, ``type``, ``required``).
-
-    Returns ``conv_id``, ``n_calls``, ``n_linked`` (with a result),
-    ``n_invalid`` (with problems) and ``messages``: a JSON array with sorted
-    keys and no white space, in which every call follows the one it uses and
-    otherwise keeps the order of ``seq``. Of calls or results repeated with
-    one id the first stays. Arguments that are not a JSON object are kept as
-    text and reported; so are unknown tools, calls waiting for each other
-    (last in the order) and results without a call. Rows without ``conv_id``
-    or ``call_id`` are left out.
+    ``others``: ``conv_id``, ``seq``, ``role``, ``content`` and ``after``
+    (call that the turn follows, or null).
+
+    Returns ``conv_id``, ``depth``, ``seq``, ``call_id`` (null for other
+    turns) and ``message``, a JSON object with sorted keys and no white space.
+    Ordered by ``depth``, ``seq`` and ``call_id``, every call follows the one
+    it uses. Each row also has its conversation's ``n_messages``, ``n_calls``,
+    ``n_linked`` (with a result) and ``n_invalid`` (with problems). Of calls or
+    results repeated with one id the first stays. Arguments that are not a JSON
+    object are kept as text and reported; so are unknown tools, calls waiting
+    for each other (last in the order) and results without a call. Calls and
+    results without ``conv_id`` or ``call_id``, and other turns without
+    ``conv_id``, are left out.
     """
     def first(rows: DataFrame, *columns: str) -> DataFrame:
         whole = F.struct("seq", *columns)
@@ -88,9 +92,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     calls = stage(first(calls, "name", "arguments", "after"), "tool-calls")
     answers = first(results, "content").withColumnRenamed("seq", "answered_at").withColumn("answered", F.lit(True))
+    depths = call_depths(calls)
     linked = (calls.withColumn("called", F.lit(True)).hint("shuffle_hash")
               .join(answers, ["conv_id", "call_id"], "full_outer")
-              .join(call_depths(calls), ["conv_id", "call_id"], "left")
+              .join(depths, ["conv_id", "call_id"], "left")
               .join(tools.select("name", "parameters").dropDuplicates(["name"]), "name", "left"))
     parsed = F.try_parse_json("arguments")
     sound = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
@@ -105,10 +110,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         F.when(sound, parsed).alias("arguments"), F.when(~sound, F.col("arguments")).alias("arguments_text"),
         F.col("call_id").alias("id"), "name", F.when(F.size("problems") > 0, F.col("problems")).alias("problems"),
         F.col("content").alias("result")))
-    place = F.struct(F.coalesce("depth", F.lit(2 ** 62)).alias("depth"),
-                     F.coalesce("seq", "answered_at").alias("seq"), "call_id", message.alias("message"))
-    ordered = F.transform(F.array_sort(F.collect_list(place)), lambda x: x["message"])
-    return checked.groupBy("conv_id").agg(
-        F.count("called").alias("n_calls"), F.count(F.when(F.col("called") & F.col("answered"), 1)).alias("n_linked"),
-        F.count(F.when(F.size("problems") > 0, 1)).alias("n_invalid"),
-        F.concat(F.lit("["), F.array_join(ordered, ","), F.lit("]")).alias("messages"))
+    linked_rows = checked.select(
+        "conv_id", F.coalesce("depth", F.lit(2 ** 62)).alias("depth"), F.coalesce("seq", "answered_at").alias("seq"),
+        "call_id", message.alias("message"), F.col("called").isNotNull().alias("called"),
+        (F.col("called") & F.col("answered")).alias("linked"), (F.size("problems") > 0).alias("invalid"))
+    other_rows = others.where("conv_id IS NOT NULL").join(
+        depths.withColumnRenamed("call_id", "after"), ["conv_id", "after"], "left").select(
+        "conv_id", F.coalesce("depth", F.lit(0)).alias("depth"), "seq", F.lit(None).cast("string").alias("call_id"),
+        F.to_json(F.struct("content", "role")).alias("message"), *[F.lit(False).alias(x) for x in (
+            "called", "linked", "invalid")])
+    rows = stage(linked_rows.unionByName(other_rows), "tool-messages")
+    counts = rows.groupBy("conv_id").agg(
+        F.count("*").alias("n_messages"), F.count_if("called").alias("n_calls"), F.count_if("linked").alias("n_linked"),
+        F.count_if("invalid").alias("n_invalid"))
+    return join_to_groups(rows.drop("called", "linked", "invalid"), stage(counts, "tool-counts"), "conv_id", "n_messages")

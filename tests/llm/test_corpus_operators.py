@@ -282,12 +282,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(calls, "conv_id long, call_id string, seq long, name string, arguments string, after string"),
         spark.createDataFrame(results, "conv_id long, call_id string, seq long, content string"),
         spark.createDataFrame([("sum", [("x", "integer", True), ("y", "number", False)])],
-                              "name string, parameters array<struct<name:string,type:string,required:boolean>>"))
-    rows = {r["conv_id"]: r for r in found.collect()}
-    assert (rows[1]["n_calls"], rows[1]["n_linked"], rows[1]["n_invalid"]) == (3, 2, 1)
-    assert rows[1]["messages"] == (
-        '[{"arguments":{"x":1},"id":"a","name":"sum","result":"one"},{"arguments":{"x":1,"y":2.5},"id":"b","name":"sum"},'
-        '{"arguments":{"x":"1","z":0},"id":"c","name":"sum","problems":["unknown z","wrong type x"]}]')
-    problems = {m["id"]: m["problems"] for m in json.loads(rows[2]["messages"])}
+                              "name string, parameters array<struct<name:string,type:string,required:boolean>>"),
+        spark.createDataFrame([(1, -1, "user", "How much?", None), (1, 9, "user", "Thanks", "c"), (3, 0, "system", "Hi", "z")],
+                              "conv_id long, seq long, role string, content string, after string"))
+    rows: dict[int, list] = {}
+    for r in sorted(found.collect(), key=lambda r: (r["depth"], r["seq"], r["call_id"] or "")):
+        rows.setdefault(r["conv_id"], []).append(r)
+    assert {(r["n_messages"], r["n_calls"], r["n_linked"], r["n_invalid"]) for r in rows[1]} == {(5, 3, 2, 1)}
+    assert [r["message"] for r in rows[1]] == [
+        '{"content":"How much?","role":"user"}',
+        '{"arguments":{"x":1},"id":"a","name":"sum","result":"one"}', '{"arguments":{"x":1,"y":2.5},"id":"b","name":"sum"}',
+        '{"arguments":{"x":"1","z":0},"id":"c","name":"sum","problems":["unknown z","wrong type x"]}',
+        '{"content":"Thanks","role":"user"}']
+    assert [(r["message"], r["n_calls"]) for r in rows[3]] == [('{"content":"Hi","role":"system"}', 0)]
+    problems = {m["id"]: m["problems"] for m in (json.loads(r["message"]) for r in rows[2])}
     assert problems == {"d": ["arguments are no JSON object", "circular"], "e": ["unknown tool", "circular"],
                         "g": ["no call"]}
