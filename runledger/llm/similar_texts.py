@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.components import connected
@@ -70,16 +70,18 @@ def sampled_sets(docs: DataFrame) -> DataFrame:
 
 def paths(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Small groups of sets that may hold similar ones: ``doc_id``, ``path``, ``members``, without single sets."""
-    def split(rows: DataFrame) -> DataFrame:
-        """Follow each path to the one or two samples that its hash chooses."""
+    def split(rows: DataFrame, start: Column | None = None) -> DataFrame:
+        """Follow each path to the one or two samples from ``start`` on, by default one that the path's hash chooses."""
         draws = F.when(F.pmod(F.xxhash64("path", F.lit(-1)), F.lit(10_000)) < (1 / similarity - 1) * 10_000,
                        F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        chosen = F.pmod(F.xxhash64("path") + F.col("draw") * 31, F.lit(SAMPLES)).cast("int")
+        first = F.xxhash64("path") if start is None else start
+        chosen = F.pmod(first + F.col("draw") * 31, F.lit(SAMPLES)).cast("int")
         return rows.select("doc_id", "samples", "path", F.explode(draws).alias("draw")).select(
             "doc_id", F.xxhash64("path", "draw", F.get("samples", chosen)).alias("path"))
 
     starts = F.array(*[F.lit(r) for r in range(runs_needed(similarity, recall))])
-    rows, found = split(sets.withColumn("path", F.explode(starts))), None
+    # Each run starts from a sample of its own: two runs with the same first split would not be independent.
+    rows, found = split(sets.withColumn("path", F.explode(starts)), F.col("path")), None
     for level in range(SPLITS):
         rows = stage(rows, "join-paths")
         sizes = rows.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
