@@ -86,10 +86,13 @@ def exact_neighbours(rows: DataFrame, queries: np.ndarray, k: int) -> pd.DataFra
 
 
 class Forest:
-    """Numbers of vectors under every prefix of up to ``TOP_BITS`` bits, by tree."""
+    """Numbers of vectors under every prefix of up to ``TOP_BITS`` bits, by tree.
 
-    def __init__(self, rows: DataFrame, largest: float):
-        self.largest = largest
+    Every query gets at least ``least`` different candidates, where there are so many.
+    """
+
+    def __init__(self, rows: DataFrame, largest: float, least: int):
+        self.largest, self.least = largest, least
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -104,14 +107,17 @@ class Forest:
         self.rows = int(self.levels[0][0, 0])
 
     def candidates(self, found: np.ndarray) -> np.ndarray:
-        """Matches of each query in all trees together, by prefix length (rows) and query (columns)."""
+        """Matches of each query by prefix length, tree and query."""
         trees = np.arange(TREES)[:, None]
-        return np.stack([self.levels[bits][trees, found >> (STRING_BITS - bits)].sum(axis=0)
-                         for bits in range(TOP_BITS + 1)])
+        return np.stack([self.levels[bits][trees, found >> (STRING_BITS - bits)] for bits in range(TOP_BITS + 1)])
 
     def level(self, found: np.ndarray, enough: int) -> np.ndarray:
-        """The longest prefix at which each query has enough candidates."""
-        return np.maximum((self.candidates(found) >= enough).sum(axis=0) - 1, 0)
+        """The longest prefix at which each query has enough candidates.
+
+        Trees may find the same rows, so one of them must hold the least number alone.
+        """
+        n = self.candidates(found)
+        return np.maximum(((n.sum(axis=1) >= enough) & (n.max(axis=1) >= self.least)).sum(axis=0) - 1, 0)
 
     def enough(self, queries: np.ndarray, nearest: pd.DataFrame, recall: float) -> int:
         """The fewest candidates (a power of two) that reach ``recall`` for queries with known neighbours."""
@@ -149,7 +155,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(matrix(batch.column("vector").to_pylist()) ** 2).sum(axis=1).max()])], ["norm"])
 
-    forest = Forest(rows, rows.mapInArrow(norm, "norm double").agg(F.max("norm")).first()[0])
+    forest = Forest(rows, rows.mapInArrow(norm, "norm double").agg(F.max("norm")).first()[0], k + 1)
     tried = matrix(sample["vector"])
     enough = forest.enough(tried, exact_neighbours(rows, tried, k + 1), recall)
     root = min(TOP_BITS, max(0, int(np.ceil(np.log2(max(forest.rows, 1) / SEGMENT_ROWS)))))

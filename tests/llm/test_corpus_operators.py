@@ -247,6 +247,17 @@ def test_neighbours_against_exact_search(spark):
     assert hits / total >= 0.9 and found["query_id"].nunique() == 22
 
 
+def test_queries_beside_tight_clusters_find_neighbours(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((6, 12))
+    vectors = np.concatenate([np.repeat(centres, 100, axis=0) + rng.standard_normal((600, 12)) * 1e-6,
+                              rng.standard_normal((2, 12))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = prefix_forest.nearest_neighbours(table, table.where("vec_id % 5 = 0 OR vec_id >= 600"), 20).toPandas()
+    assert set(found.groupby("query_id").size()) == {20} and {600, 601} <= set(found["query_id"])
+
+
 def test_bpe_equals_tiktoken_and_round_trips(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
