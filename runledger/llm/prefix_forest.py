@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.storage import stage
+from runledger.llm.text_arrays import mix
 
 TREES = 10
 STRING_BITS = 32
@@ -160,12 +161,18 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
     enough = forest.enough(tried, exact_neighbours(rows, tried, k + 1), recall)
     root = min(TOP_BITS, max(0, int(np.ceil(np.log2(max(forest.rows, 1) / SEGMENT_ROWS)))))
 
+    # Close vectors share their prefix: a segment that holds many is dealt out to parts, and its walks visit them all.
+    parts = (forest.levels[root] // SEGMENT_ROWS + 1).ravel()
+    first_part = np.cumsum(parts) - parts
+
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = strings(matrix(batch.column("vector").to_pylist()), forest.largest, False)
+            dealt = mix(batch.column("vec_id").to_numpy().astype(np.uint64)) >> np.uint64(1)
             for tree in range(TREES):
+                segment = (found[tree] >> (STRING_BITS - root)) + (tree << root)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((found[tree] >> (STRING_BITS - root)) + (tree << root)), pa.array(found[tree]),
+                    [pa.array(first_part[segment] + dealt.astype(np.int64) % parts[segment]), pa.array(found[tree]),
                      *batch.columns], ["segment", "string", "vec_id", "vector"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +185,12 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
                 which = np.repeat(np.arange(batch.num_rows), wide)
                 step = np.arange(len(which)) - np.repeat(np.cumsum(wide) - wide, wide)
                 segment = (first[which] >> (STRING_BITS - root)) + step + (tree << root)
+                n = parts[segment]
+                part = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first_part[segment], n)
+                which = np.repeat(which, n)
                 take = pa.array(which)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment), pa.array(first[which]), pa.array((1 << (STRING_BITS - levels))[which]),
+                    [pa.array(part), pa.array(first[which]), pa.array((1 << (STRING_BITS - levels))[which]),
                      batch.column("query_id").take(take), batch.column("vector").take(take)],
                     ["segment", "first", "width", "query_id", "vector"])
 

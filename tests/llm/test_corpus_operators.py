@@ -258,6 +258,26 @@ def test_queries_beside_tight_clusters_find_neighbours(spark):
     assert set(found.groupby("query_id").size()) == {20} and {600, 601} <= set(found["query_id"])
 
 
+def test_vectors_with_one_prefix_are_dealt_to_several_tasks(spark, monkeypatch):
+    from pyspark.sql import GroupedData
+    monkeypatch.setattr(prefix_forest, "SEGMENT_ROWS", 50)
+    sizes, cogroup = [], GroupedData.cogroup
+
+    def watched(walks, trees):
+        sizes.extend(r["count"] for r in trees.count().collect())
+        return cogroup(walks, trees)
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    vectors = np.random.default_rng(10).standard_normal((600, 12))
+    vectors[599] *= 1e6  # beside this norm all other vectors look alike
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = prefix_forest.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5).toPandas()
+    assert max(sizes) < 100 and sum(sizes) == 600 * prefix_forest.TREES
+    hits = [len(set(own["vec_id"]) & set(np.argsort(-(vectors @ vectors[query]))[:6])) for query, own in
+            found.groupby("query_id")]
+    assert len(hits) == 30 and sum(hits) >= 0.9 * 5 * 30
+
+
 def test_bpe_equals_tiktoken_and_round_trips(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
