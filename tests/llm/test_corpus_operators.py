@@ -313,6 +313,15 @@ def test_shards_follow_the_curve(docs, tmp_path):
         i: zlib.crc32((t or "").encode()) for i, t in TEXTS.items()}
 
 
+def test_sources_with_a_common_start_get_shards_of_their_own(spark, tmp_path):
+    from pyspark.sql import functions as F
+    rows = [(i, f"https://example.org/{i * 7 % 4}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    found = hilbert_shards.write_shards(docs, [hilbert_shards.text_order("source"), F.lit(0)],
+                                        f"file://{tmp_path}/s", 4).toPandas()
+    assert set(found.groupby("shard")["source"].nunique()) == {1}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Invented calls: a chain told backwards, a loop, and every fault that is reported.
     calls = [(1, "b", 1, "sum", '{"y": 2.50, "x": 1}', "a"), (1, "a", 2, "sum", '{"x":1}', None),
