@@ -96,11 +96,13 @@ class Block:
     def questions(self, number: int, learn: np.ndarray) -> Iterator[tuple]:
         learned = np.repeat(learn, self.sizes)[self.at]
         n = np.bincount(self.same, weights=learned, minlength=len(self.one)).astype("<u4")
-        chance = self.chance[self.at[self.one]] if len(self.chance) else np.zeros(len(self.one), np.float32)
+        columns = [self.strings, n]
+        if len(self.chance):  # single words have neither a context nor a chance yet
+            columns += [self.context, self.chance[self.at[self.one]]]
         for b, (start, stop) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
             if stop > start:
                 part = self.order[start:stop]
-                yield b, number, *(x[part].tobytes() for x in (self.context, self.strings, n, chance))
+                yield b, number, *(x[part].tobytes() for x in columns), *[b""] * (4 - len(columns))
 
     def answers(self, rows: pd.DataFrame, column: str, kind) -> np.ndarray:
         """What the buckets said about each position asked for."""
@@ -115,10 +117,10 @@ def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples():
                 found = Block(row, depth, buckets).questions(row.block, np.frombuffer(row.learn, bool))
-                yield pd.DataFrame(found, columns=["bucket", "block", "contexts", "strings", "n", "chance"])
+                yield pd.DataFrame(found, columns=["bucket", "block", "strings", "n", "contexts", "chance"])
 
     return blocks.where("growing > 0").mapInPandas(
-        questions, "bucket int, block long, contexts binary, strings binary, n binary, chance binary")
+        questions, "bucket int, block long, strings binary, n binary, contexts binary, chance binary")
 
 
 def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
@@ -131,8 +133,9 @@ def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
         ("contexts", np.uint64), ("strings", np.uint64), ("n", "<u4"), ("chance", np.float32)))
     _, one, same = np.unique(strings, return_index=True, return_inverse=True)
     count = np.bincount(same, weights=n)
-    chance, kept = shorter[one].astype(float), np.ones(len(one), bool)
+    chance, kept = np.zeros(len(one)), np.ones(len(one), bool)
     if depth:
+        chance = shorter[one].astype(float)
         _, context = np.unique(contexts[one], return_inverse=True)
         total, followers = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
         own = (count + PRIOR * chance) / (total[context] + PRIOR)

@@ -228,6 +228,20 @@ def test_model_learns_rare_contexts_of_any_length(spark):
     assert found[1000]["score"] > 0.5 * found[1000]["base_score"]
 
 
+def test_model_counts_words_over_all_texts(spark):
+    # "often" is always followed by "then", more densely in the first two texts than in the others.
+    rng = random.Random(11)
+    rows = []
+    for i, (n, times) in enumerate([(27_000, 12), (27_000, 12), (21_000, 6), (21_000, 6)]):
+        words = [f"w{rng.randrange(50_000)}" for _ in range(n)]
+        for at in range(times):
+            words[at * 1000] = "often then"
+        rows.append((i, " ".join(words), True))
+    rows += [(10, "often then", False), (11, "then often", False)]
+    found = by_id(suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")))
+    assert found[10]["score"] > found[11]["score"] + 1
+
+
 def test_neighbours_against_exact_search(spark):
     rng = np.random.default_rng(5)
     vectors = [x.tolist() for x in rng.standard_normal((400, 12))]
