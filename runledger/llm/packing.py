@@ -14,62 +14,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.storage import read_documents, stage
-from runledger.llm.text_arrays import pieces
+from runledger.llm.word_tokens import with_ids
 
 WINDOW = 4096
 END_ID = 2
-# Entries of a worker's word cache; beyond it the cache starts anew.
-CACHED_WORDS = 800_000
-
-
-class WordTokens(dict):
-    """Token ids (little-endian 32-bit) by word, for tokenizers that never join text across white space."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [x.replace("\n", " ").split(" ") for x in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = list(set().union(*words).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, x)) for x in words]
-
-
-_TOKENIZERS: dict[str, WordTokens] = {}
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Token ids of every text, closed by ``end_id``: ``doc_id``, ``source``, ``ids``.
 
     A null text counts as empty and has only the closing id. The tokenizer
-    must drop white space and treat the words between it independently.
+    must drop white space and mark where words end.
     """
-    docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    name, end = os.path.basename(tokenizer_path), np.array([end_id], "<u4").tobytes()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _TOKENIZERS:
-            _TOKENIZERS[name] = WordTokens(SparkFiles.get(name))
-        for batch in pieces(batches):
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            ids = pa.array([x + end for x in _TOKENIZERS[name].encode(texts)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), ids],
-                                             ["doc_id", "source", "ids"])
-
-    return docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source")).mapInArrow(
-        encode, "doc_id long, source string, ids binary")
+    return with_ids(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text"),
+                    tokenizer_path, end_id)
 
 
 class Mixture:
