@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.storage import read_documents, stage
-from runledger.llm.word_tokens import with_ids
+from runledger.llm.text_arrays import pieces, utf8
+from runledger.llm.word_tokens import binary_column, with_ids
 from runledger.session import fresh_location
 
 END_ID = 1
-# Bytes of 32-bit ids that a block is closed after, and blocks of a file.
-BLOCK_BYTES = 4 << 20
+# Data bytes that a block is closed after, and blocks of a file.
+BLOCK_BYTES = 1 << 20
 FILE_BLOCKS = 16
 
 # Number of bytes of each of the four ranks that a control byte describes.
@@ -46,16 +47,21 @@ def slots(counts: np.ndarray) -> tuple[np.ndarray, int]:
     return np.arange(counts.sum()) + np.repeat(lead, counts), int(control.sum())
 
 
-def encode_block(doc_ids: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> bytes:
-    """One block of the format above without its newline; ``ranks`` are those of all documents in turn."""
+def encode(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of documents whose ``ranks`` stand in turn, and the data bytes of each document."""
     lengths = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     place, size = slots(counts)
     codes = np.zeros(4 * size, np.uint8)
     codes[place] = lengths - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    parts = (np.array([len(counts), size, len(data)]), doc_ids, counts)
-    return b"".join([*(x.astype("<i8").tobytes() for x in parts), control.tobytes(), data.tobytes()])
+    ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
+    return codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8), data, np.diff(ends)
+
+
+def block_of(doc_ids: list[int], counts: list[int], control: list[bytes], data: list[bytes]) -> bytes:
+    """One block of the format above, without its newline."""
+    sizes = np.array([len(counts), sum(map(len, control)), sum(map(len, data))])
+    return b"".join([*(np.array(x, "<i8").tobytes() for x in (sizes, doc_ids, counts)), *control, *data])
 
 
 def blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -111,29 +117,31 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     rank_of = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank_of[order] = np.arange(len(order))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, held, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            counts = np.array([len(x) // 4 for x in held], np.int64)
-            row = encode_block(np.array(doc_ids), counts, rank_of[np.frombuffer(b"".join(held), "<u4")])
-            return pa.RecordBatch.from_arrays([pa.array([row], pa.binary())], ["block"])
-
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "ids", BLOCK_BYTES):
+            ids, offsets = utf8(batch.column("ids"))
+            counts = np.diff(offsets) // 4
+            control, data, size = encode(counts, rank_of[ids.view("<u4")])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts), binary_column(control, (counts + 3) // 4),
+                 binary_column(data, size)], ["doc_id", "n", "control", "data"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                doc_ids.append(doc_id)
-                held.append(ids.as_py())
-                size += len(held[-1])
+            for row in zip(*(x.to_pylist() for x in batch.columns)):
+                held.append(row)
+                size += len(row[3])
                 if size >= BLOCK_BYTES:
-                    yield block()
-                    doc_ids, held, size = [], [], 0
+                    yield pa.RecordBatch.from_arrays([pa.array([block_of(*zip(*held))], pa.binary())], ["block"])
+                    held, size = [], 0
         if held:
-            yield block()
+            yield pa.RecordBatch.from_arrays([pa.array([block_of(*zip(*held))], pa.binary())], ["block"])
 
     # Spark's text writer stores a string's bytes as they are and ends each row with the newline of the format.
-    (tokens.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")).repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id").mapInArrow(encode, "block binary").select(F.col("block").cast("string"))
-     .write.option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/tokens"))
+    (tokens.select("doc_id", "ids").mapInArrow(code, "doc_id long, n long, control binary, data binary")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(join, "block binary")
+     .select(F.col("block").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/tokens"))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,13 +171,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 at = 0
                 for doc_ids, counts, control, data in blocks(content.as_buffer()):
                     ids = id_of[decode_block(counts, control, data)].astype("<u4")
-                    ends = np.concatenate(([0], np.cumsum(counts)))
-                    column = pa.Array.from_buffers(pa.binary(), len(counts), [
-                        None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
+                    starts = at + np.cumsum(counts) - counts
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids), column, pa.array([file] * len(counts), pa.string()), pa.array(at + ends[:-1])],
-                        ["doc_id", "ids", "file", "at"])
-                    at += int(ends[-1])
+                        [pa.array(doc_ids), binary_column(ids, 4 * counts), pa.array([file] * len(counts), pa.string()),
+                         pa.array(starts)], ["doc_id", "ids", "file", "at"])
+                    at += len(ids)
 
     return stored_files(spark, path).mapInArrow(decode, "doc_id long, ids binary, file string, at long")
 

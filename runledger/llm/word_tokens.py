@@ -50,6 +50,12 @@ def take_runs(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tup
     return values[np.arange(ends[-1]) + np.repeat(offsets[:-1][which] - ends[:-1], sizes)], ends
 
 
+def binary_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A column whose cells are the given numbers of bytes of ``values``, one after another."""
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
 class WordTokens:
     """Encodes whole columns of text with the tokenizer file at ``path``, without special tokens."""
 
@@ -131,8 +137,7 @@ def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         for batch in text_batches(batches):
             ids, first = _TOKENIZERS[name].encode(batch.column("text"))
             closed = np.insert(ids, first[1:], end_id).astype("<u4")
-            ends = ((first + np.arange(len(first))) * 4).astype(np.int32)
-            column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(closed)])
+            column = binary_column(closed, 4 * (np.diff(first) + 1))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), column], [*others, "ids"])
 
     schema = T.StructType([docs.schema[c] for c in others]).add("ids", "binary")

@@ -42,10 +42,11 @@ def test_no_texts_give_no_ids(tokens):
 def test_ranks_of_every_length_survive_a_block():
     counts = np.array([0, 1, 5, 0, 3, 2, 0])
     ranks = np.array([0, 255, 256, 65535, 65536, 2 ** 24 - 1, 2 ** 24, 2 ** 32 - 1, 7, 300, 1], np.uint32)
-    row = token_files.encode_block(np.arange(7) - 3, counts, ranks)
+    control, data, sizes = token_files.encode(counts, ranks)
+    assert sizes.tolist() == [0, 1, 1 + 2 + 2 + 3 + 3, 0, 4 + 4 + 1, 2 + 1, 0]
+    row = token_files.block_of(range(-3, 4), counts.tolist(), [control.tobytes()], [data.tobytes()])
     (doc_ids, found, control, data), = token_files.blocks(row + b"\n")
     assert (doc_ids.tolist(), found.tolist()) == ([-3, -2, -1, 0, 1, 2, 3], counts.tolist())
-    assert len(data) == 4 * 1 + 3 * 2 + 2 * 3 + 2 * 4
     assert token_files.decode_block(counts, control, data).tolist() == ranks.tolist()
 
 
