@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.operators import attempts as A
+from runledger.operators.slots import open_levels, usage_by_hour
 from runledger.session import ensure_utc
 from runledger.sources.tables import read_table
 
@@ -101,6 +102,19 @@ WHERE r.state IN ('running', 'queued')
   AND (a.last_report_at IS NULL OR a.last_report_at < TIMESTAMPTZ '2025-12-31 18:00:00+00')"""
 
 
+SLOT_USAGE_BY_HOUR_SQL = """WITH t AS (
+  SELECT arg_max({'a': epoch_us(started_at), 'b': epoch_us(ended_at)}, reported_at) AS r
+  FROM task_attempts WHERE ended_at IS NOT NULL GROUP BY attempt_id),
+held AS (SELECT r.a AS a, r.b AS b FROM t WHERE r.b > r.a),
+ev AS (SELECT a AS us, 1 AS d FROM held UNION ALL SELECT b, -1 FROM held
+       UNION ALL SELECT unnest(range(min(a) // 3600000000 * 3600000000, max(b), 3600000000)), 0 FROM held),
+g AS (SELECT us, sum(d) AS d FROM ev GROUP BY us),
+s AS (SELECT us, sum(d) OVER (ORDER BY us) AS level, lead(us) OVER (ORDER BY us) - us AS width FROM g)
+SELECT make_timestamp(us // 3600000000 * 3600000000) AS hour_start, sum(level * width) / 1e6 AS busy_s, max(level) AS peak,
+       coalesce(sum(width) FILTER (level >= 32), 0) / 1e6 AS full_s
+FROM s WHERE level > 0 GROUP BY 1"""
+
+
 def tries(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """The report that speaks for each try."""
     ensure_utc(spark)
@@ -210,5 +224,11 @@ def stuck_runs(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(
             .select("run_id", "workflow_id", "state", "last_report_at"))
 
 
-JOBS = ["attempt_outcomes", "retry_summary", "task_durations", "duration_percentiles_approx",
+def slot_usage_by_hour(spark: SparkSession, root: str, limit: int = 32) -> DataFrame:
+    """Per hour: slot-seconds that tries held, the most slots held at once, and seconds with ``limit`` or more held."""
+    t = A.finished(read_table(spark, root, "task_attempts", ["attempt_id", "started_at", "ended_at", "reported_at", "retries"]))
+    return usage_by_hour(open_levels(t, "started_at", "ended_at"), limit)
+
+
+JOBS = ["slot_usage_by_hour", "attempt_outcomes", "retry_summary", "task_durations", "duration_percentiles_approx",
         "first_failure_per_run", "flaky_tasks", "host_failure_rates", "retry_delay_violations", "retry_chains", "stuck_runs"]

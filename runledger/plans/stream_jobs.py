@@ -9,6 +9,8 @@ continuous one over a folder that keeps receiving files and return it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,10 +108,30 @@ def poll_counts_windowed_stream(spark: SparkSession, root: str) -> DataFrame:
                         "poll_counts_windowed_stream")
 
 
+def alert_until_the_end(spark: SparkSession, polls: DataFrame, marks: str, base: str, seen: DataFrame) -> DataFrame:
+    """Alert on failed steps of a feed that ends: drain it, then move its clock on until no alert is held back.
+
+    ``marks`` is a folder of this feed alone, for the polls that stand for its
+    end; ``seen`` holds the polls of the whole feed. Returns all alerts.
+    """
+    def drain():
+        ends = spark.readStream.schema(polls.schema).parquet(marks)
+        return run_to_sink(SP.failed_step_alerts(polls.unionByName(ends)), base)
+
+    seen.limit(0).write.mode("append").parquet(marks)
+    drain()
+    for hours in (2, 3):  # a held alert is released by the batch that follows the one whose clock has passed it
+        SP.end_mark(seen, dt.timedelta(hours=hours)).coalesce(1).write.mode("append").parquet(marks)
+        alerts = drain()
+    return alerts
+
+
 def failed_steps_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    """One alert per step as soon as the feed shows its first final verdict is a failure."""
+    """One alert per step as soon as the feed makes it certain that its first final verdict is a failure."""
     ensure_utc(spark)
-    return _run_to_sink(SP.failed_step_alerts(stream_table(spark, root, "step_polls")), "failed_steps_alert_stream")
+    base = fresh_location(spark, "failed_steps_alert_stream")
+    return alert_until_the_end(spark, stream_table(spark, root, "step_polls"), f"{base}/marks", base,
+                               read_table(spark, root, "step_polls"))
 
 
 def run_batches(stream: DataFrame, base: str, handler, processing_time: str | None = None):

@@ -7,20 +7,18 @@ restarted from its checkpoint neither repeats nor skips output.
 
 from __future__ import annotations
 
+import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from runledger.functions.status import FAILED, WAITING, poll_verdict
 from runledger.sinks.upsert import merge_into
 
 ALERT_SCHEMA = "job_flow_id string, step_id string, state string, decided_at timestamp"
-_ALERT_STATE = T.StructType([T.StructField("done", T.BooleanType()), T.StructField("at_us", T.LongType()),
-                             T.StructField("obs_id", T.LongType()), T.StructField("verdict", T.StringType()),
-                             T.StructField("state", T.StringType())])
+_ALERT_STATE = "done boolean, at_us bigint, obs_id bigint, failed boolean, state string"
 
 
 def session_verdicts(polls: DataFrame, gap: str = "10 minutes", watermark: str = "1 hour",
@@ -49,46 +47,59 @@ def windowed_state_counts(polls: DataFrame, width: str = "5 minutes", watermark:
     return agg.select(F.col("w.start").alias("window_start"), "state", "n_polls")
 
 
-def _alert_step():
-    """Per-step state: alert on the step's first deciding poll if it failed, then remember the step."""
+def _alert_step(patience_us: int):
+    """Per-step state: the first deciding poll so far, held until no earlier one can arrive any more."""
 
     def step(key, batches, state):
-        if state.exists:
+        done, at_us, obs_id, failed, text = state.get if state.exists else (False, None, None, None, None)
+        if done:
             return  # decided earlier: later polls change nothing
-        first = None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.sort_values(["polled_at", "obs_id"]).iloc[0]
-            if first is None or (row["polled_at"], row["obs_id"]) < (first["polled_at"], first["obs_id"]):
-                first = row
-        if first is None:
+            for row in pdf.itertuples(index=False):
+                if at_us is None or (row.at_us, row.obs_id) < (at_us, obs_id):
+                    at_us, obs_id, failed, text = int(row.at_us), int(row.obs_id), bool(row.failed), row.state
+        if at_us is None:
             return
-        at_ms = int(pd.Timestamp(first["polled_at"]).value // 1_000_000)
-        state.update((True, at_ms * 1000, int(first["obs_id"]), first["verdict"], first["state"]))
-        if first["verdict"] == FAILED:
-            yield pd.DataFrame({"job_flow_id": [key[0]], "step_id": [key[1]], "state": [first["state"]],
-                                "decided_at": [first["polled_at"]]})
+        certain_ms = (at_us + patience_us) // 1000 + 1
+        done = state.hasTimedOut or certain_ms <= state.getCurrentWatermarkMs()
+        state.update((done, at_us, obs_id, failed, text))
+        if not done:
+            state.setTimeoutTimestamp(certain_ms)
+        elif failed:
+            yield pd.DataFrame({"job_flow_id": [key[0]], "step_id": [key[1]], "state": [text],
+                                "decided_at": [pd.Timestamp(at_us, unit="us")]})
 
     return step
 
 
-def failed_step_alerts(polls: DataFrame, watermark: str = "1 hour", strict: bool = False) -> DataFrame:
-    """One alert per step whose first final verdict is ``failed``, emitted as soon as it is seen.
+def failed_step_alerts(polls: DataFrame, patience: dt.timedelta = dt.timedelta(hours=1), disorder: str = "0 seconds",
+                       strict: bool = False) -> DataFrame:
+    """One alert per step whose first final verdict is ``failed``, emitted once that is certain.
 
-    Only deciding (non-waiting) polls enter the state operator. Within a
-    micro-batch the earliest deciding poll of a step decides; the step is then
-    remembered for good, so a poll after the final state, or a redelivery,
-    never alerts twice however late it comes; keep the state in RocksDB. A deciding
-    poll that arrives after a later one was already decided on cannot retract
-    the alert.
+    Polls come in order of ``received_at``, out of order by ``disorder`` at
+    most; rows later than that are ignored. A poll may arrive up to
+    ``patience`` after it was taken and then still decide, so the earliest
+    deciding poll is held until the feed's clock has passed its own time by
+    ``patience``. After that the step is remembered for good and never alerts
+    again, however late it is polled; keep the state in RocksDB. At the end of
+    the input :func:`end_mark` releases what is still held.
     """
-    p = (polls.withWatermark("polled_at", watermark)
-         .withColumn("verdict", poll_verdict(strict=strict))
-         .where(F.col("verdict") != F.lit(WAITING))
-         .select("job_flow_id", "step_id", "obs_id", "polled_at", "verdict", "state"))
+    p = (polls.withWatermark("received_at", disorder).withColumn("verdict", poll_verdict(strict=strict))
+         # Waiting polls go, but only after they have moved the clock: hence a condition on the clock's own column.
+         .where((F.col("verdict") != F.lit(WAITING)) | F.col("received_at").isNull())
+         .select("job_flow_id", "step_id", "obs_id", F.unix_micros("polled_at").alias("at_us"),
+                 (F.col("verdict") == F.lit(FAILED)).alias("failed"), "state", "received_at"))
     return p.groupBy("job_flow_id", "step_id").applyInPandasWithState(
-        _alert_step(), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+        _alert_step(int(patience.total_seconds() * 1_000_000)), ALERT_SCHEMA, _ALERT_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def end_mark(polls: DataFrame, after: dt.timedelta) -> DataFrame:
+    """A poll of no step, received ``after`` the last of ``polls``: it moves the feed's clock on and changes nothing else."""
+    last = polls.agg(F.max(F.greatest("received_at", "polled_at")).alias("last")).where("last IS NOT NULL")
+    at = F.timestamp_micros(F.unix_micros("last") + int(after.total_seconds() * 1_000_000))
+    values = {"obs_id": F.lit(-1), "polled_at": at, "received_at": at, "client_error": F.lit(True)}
+    return last.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in polls.schema])
 
 
 def merge_latest_polls(batch: DataFrame, store_path: str, n_buckets: int = 64) -> DataFrame:

@@ -62,6 +62,7 @@ def test_chain_and_blocking(spark):
 def test_json_text_must_be_one_whole_value(spark):
     from runledger.functions.jsonvalue import json_kind
     kinds = {"[1] xx": "invalid", "1 2": "invalid", '{"a":1,"a":2}': "object", "1}": "invalid", "1]": "invalid",
+             "'a'": "invalid", "NaN": "invalid", "Infinity": "invalid", "{'a':1}": "invalid",
              "1,2": "invalid", "": "invalid", " 1.50 ": "number", "null": "null", '"a"': "string", "true": "boolean"}
     df = spark.createDataFrame([(v,) for v in kinds], "v string")
     assert {r["v"]: r["k"] for r in df.select("v", json_kind(df["v"]).alias("k")).collect()} == kinds

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -58,11 +59,57 @@ def test_session_verdicts_over_restarts(spark, feed_root, small_dir):
     assert_same(out, duck(small_dir), stream_jobs.WATCH_STEPS_STREAM_SQL)
 
 
+def test_failure_alerts_wait_until_certain(spark):
+    """Made-up polls of five steps, in files as they arrive, with a restart after each."""
+    def at(text):
+        return dt.datetime.fromisoformat(f"2025-09-{text}")
+
+    def poll(obs_id, step, state, polled, received=None):
+        return {"obs_id": obs_id, "step_id": step, "job_flow_id": "j", "state": state, "http_status": 200,
+                "client_error": None, "error_message": None, "polled_at": at(polled), "received_at": at(received or polled)}
+
+    files = [
+        [poll(1, "overruled", "FAILED", "01 10:00"), poll(2, "certain", "FAILED", "01 10:00"),
+         poll(3, "certain", "FAILED", "01 10:00"), poll(4, "fine", "COMPLETED", "01 10:01")],
+        [poll(5, "overruled", "COMPLETED", "01 09:50", "01 10:15"), poll(6, "fine", "FAILED", "01 10:20")],
+        [poll(7, "waits", "RUNNING", "01 12:00")],  # only moves the clock on
+        [poll(8, "certain", "COMPLETED", "05 10:00"), poll(2, "certain", "FAILED", "01 10:00", "05 10:00"),
+         poll(9, "last", "CANCELLED", "05 10:00")],
+        [poll(10, "waits", "RUNNING", "05 10:30")],
+    ]
+    watched, base = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    names = SCHEMAS["step_polls"].fieldNames()
+    counts = []
+    for i, rows in enumerate(files):
+        batch = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], SCHEMAS["step_polls"])
+        pq.write_table(batch.toArrow(), f"{watched}/batch-{i}.parquet", coerce_timestamps="us")
+        stream = spark.readStream.schema(SCHEMAS["step_polls"]).parquet(watched)
+        counts.append(stream_jobs.run_to_sink(SP.failed_step_alerts(stream), base).count())
+    assert counts[:2] == [0, 0] and counts[-1] == 1  # "last" is still held
+    seen = spark.read.schema(SCHEMAS["step_polls"]).parquet(watched)
+    found = stream_jobs.alert_until_the_end(
+        spark, spark.readStream.schema(SCHEMAS["step_polls"]).parquet(watched), tempfile.mkdtemp(prefix="marks-"),
+        tempfile.mkdtemp(prefix="stream-"), seen)
+    assert sorted((r.step_id, r.state, r.decided_at) for r in found.collect()) == [
+        ("certain", "FAILED", at("01 10:00")), ("last", "CANCELLED", at("05 10:00"))]
+
+
 def test_failure_alerts_once_over_restarts(spark, feed_root, small_dir):
     from conftest import duck
-    paths = _slices(f"{feed_root}/step_polls.parquet", "polled_at", 3)
-    out = _feed(spark, "step_polls", paths, lambda s, b: stream_jobs.run_to_sink(SP.failed_step_alerts(s), b),
-                replay_last=True)
+    paths = _slices(f"{feed_root}/step_polls.parquet", "received_at", 3)
+    marks, seen = tempfile.mkdtemp(prefix="marks-"), read_table(spark, small_dir, "step_polls")
+    spark.createDataFrame([], seen.schema).write.mode("append").parquet(marks)
+
+    def run(stream, base):
+        ends = spark.readStream.schema(seen.schema).parquet(marks)
+        return stream_jobs.run_to_sink(SP.failed_step_alerts(stream.unionByName(ends)), base)
+
+    def run_to_the_end(stream, base):
+        run(stream, base)
+        return stream_jobs.alert_until_the_end(spark, stream, marks, base, seen)
+
+    steps = iter([run, run, run_to_the_end, run])
+    out = _feed(spark, "step_polls", paths, lambda s, b: next(steps)(s, b), replay_last=True)
     assert_same(out, duck(small_dir), stream_jobs.FAILED_STEPS_ALERT_STREAM_SQL)
 
 
