@@ -73,3 +73,22 @@ def running_count(df: DataFrame, group_cols, order_cols, flag_col: str, out_col:
     wr = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_run", F.sum("_f").over(wr)).join(per_chunk, group_cols + ["_chunk"])
     return x.withColumn(out_col, F.col("_before") + F.col("_run")).drop("_chunk", "_f", "_run", "_before")
+
+
+def with_previous(df: DataFrame, group_cols, order_cols, value_col: str, n: int, out_col: str, chunk_expr: Column,
+                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out_col``: the ``value_col`` of up to ``n`` rows before each row of its group, as an array.
+
+    Rows are numbered first, with ``chunk_expr`` as in :func:`running_count`;
+    ``order_cols`` must be unique within a group. Windows then run over
+    stretches of ``chunk`` rows, each with a copy of the last ``n`` rows of the
+    stretch before.
+    """
+    group_cols = list(group_cols)
+    x = running_count(df.withColumn("_one", F.lit(True)), group_cols, order_cols, "_one", "_n", chunk_expr).drop("_one")
+    own = F.floor((F.col("_n") - 1) / max(chunk, n))
+    also = F.floor((F.col("_n") - 1 + n) / max(chunk, n))
+    x = x.withColumn("_own", own).withColumn("_stretch", F.explode(F.sequence(own, also)))
+    w = Window.partitionBy(*group_cols, "_stretch").orderBy("_n").rowsBetween(-n, -1)
+    return (x.withColumn(out_col, F.collect_list(value_col).over(w)).where("_stretch = _own")
+            .drop("_own", "_stretch", "_n"))

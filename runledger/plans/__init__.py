@@ -9,8 +9,8 @@ from __future__ import annotations
 import importlib
 
 # Modules holding jobs, in the order the catalog lists them.
-JOB_MODULES = ["status_jobs", "cluster_jobs", "attempt_jobs", "schedule_jobs", "object_jobs", "script_jobs", "lookup_jobs",
-               "log_jobs", "graph_jobs", "stream_jobs", "integrity_jobs"]
+JOB_MODULES = ["status_jobs", "cluster_jobs", "attempt_jobs", "schedule_jobs", "run_jobs", "object_jobs", "script_jobs",
+               "lookup_jobs", "log_jobs", "graph_jobs", "stream_jobs", "integrity_jobs"]
 
 
 def _modules():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.logline import ERROR, with_parsed
+from runledger.functions.names import trimmed
 from runledger.operators.heavy import heavy_hitters
 from runledger.operators.sequences import consecutive_pairs
 from runledger.session import ensure_utc
@@ -97,9 +98,6 @@ FROM t LEFT JOIN files f USING (log_path)"""
 
 TRACEBACK_HEADER = "Traceback (most recent call last):"
 _KEY = "decimal(38,0)"
-# White space trimmed from both ends of a workflow name: space, tab, LF, CR, form feed, vertical tab.
-_EDGE_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
-
 
 def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
@@ -214,7 +212,7 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_failed_tries"), F.max("ended_at").alias("last_failed_at")))
     wf = read_table(spark, root, "workflows", ["workflow_id", "dag_name"])
     failed = failed.join(wf, "workflow_id", "left").withColumn(
-        "_dir", F.concat(F.regexp_replace("dag_name", _EDGE_WS, ""), F.lit("/"), F.col("task_id"), F.lit("/"),
+        "_dir", F.concat(trimmed(F.col("dag_name")), F.lit("/"), F.col("task_id"), F.lit("/"),
                          F.date_format("ds", "yyyy-MM-dd"), F.lit("T00:00:00+00:00")))
     errors = parsed_lines(spark, root).where(F.col("level") == F.lit(ERROR))
     per_dir = (errors.withColumn("_dir", F.regexp_extract("log_path", r"^([^/]*/[^/]*/[^/]*)/", 1))
@@ -238,7 +236,7 @@ def log_volume_per_try(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "dag_runs", ["run_id", "workflow_id", "ds"])
     wf = read_table(spark, root, "workflows", ["workflow_id", "dag_name"])
     t = tries.join(runs, "run_id").join(wf, "workflow_id").withColumn(
-        "log_path", F.concat(F.regexp_replace("dag_name", _EDGE_WS, ""), F.lit("/"), F.col("task_id"), F.lit("/"),
+        "log_path", F.concat(trimmed(F.col("dag_name")), F.lit("/"), F.col("task_id"), F.lit("/"),
                              F.date_format("ds", "yyyy-MM-dd"), F.lit("T00:00:00+00:00/"),
                              F.col("try_number").cast("string"), F.lit(".log")))
     files = parsed_lines(spark, root).groupBy("log_path").agg(
