@@ -13,15 +13,17 @@ from runledger.session import fresh_location
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that resemble one of the labelled languages."""
+    """Keep the texts that resemble one of the labelled languages; all with letters if no text is labelled."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return language.identify(docs, language.fit(docs)).where("NOT rejected").select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return language.identify(whole, language.fit(docs)).where("NOT rejected").select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     index = exact_dedup.DigestIndex(spark, fresh_location(spark, "digest-index"), exact_dedup.bucket_count(spark))
-    return docs.join(index.add(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    found = index.add(docs.select("doc_id", "text")).where("kept")
+    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
 
 
 def without_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +34,13 @@ def without_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half and documents cut to nothing go."""
-    kept = repeats.remove_repeats(docs).where("octet_length(kept) > 0 OR n_bytes = 0").select(
-        "doc_id", F.col("kept").cast("string").alias("kept"))
-    text = F.when(F.is_valid_utf8("kept"), F.col("kept")).otherwise(
-        F.regexp_replace(F.make_valid_utf8("kept"), "\ufffd", ""))
-    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("text", text).drop("kept")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = repeats.remove_repeats(docs.select("doc_id", "text")).where("octet_length(kept) > 0 OR n_bytes = 0")
+    valid = F.is_valid_utf8(F.col("kept").cast("string"))
+    texts = kept.select("doc_id", F.when(valid, F.col("kept").cast("string")).otherwise(
+        repeats.whole_characters(F.when(~valid, F.col("kept")))).alias("text"))
+    others = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return others.join(texts, "doc_id").select(*[new.get(c, F.col(f"document.`{c}`")) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

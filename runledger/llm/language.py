@@ -23,8 +23,9 @@ FEATURES = 4096
 # The bound on the labelled texts per language that centroids are fitted on (expected number).
 SAMPLE = 250
 CENTROIDS = 4
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 
 # Letters and all bytes of non-ASCII characters stay, anything else becomes a space.
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -82,13 +83,14 @@ def prepared(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
-    """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a label or text are ignored.
+    """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a label or without letters are ignored.
 
     Trigram weights come from all rows. Centroids come from about ``sample``
     rows per language, picked by a hash of ``doc_id``. A text is rejected
     when its cosine is under half the lowest one among the language's sample.
+    Without any labelled text the model knows no language.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(FEATURES, np.int64), 0
@@ -101,7 +103,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -
     found = (prepared(labelled).mapInArrow(present, "feature long, docs long")
              .groupBy("feature").agg(F.sum("docs").alias("docs")).orderBy("feature").toPandas()["docs"].to_numpy())
     if not len(found) or not found[0]:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], *[np.zeros(0, np.float32)] * 4)
     weights = np.log((1 + found[0]) / (1 + found[1:])).astype(np.float32) + 1
 
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -130,6 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` (cosine) and ``rejected`` to every row; columns of these names are replaced.
 
     A null text or one without any letter is ``und``, scores 0 and is rejected.
+    A model that knows no language calls every text ``und`` and rejects no other.
     """
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def nearest(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -140,7 +143,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": np.array(model.languages, object)[owner], "score": score.astype(float),
                                 "rejected": far})
 
-    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    written = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": ~written})
     found = docs.drop("lang_pred", "score", "rejected").withColumn(
         "found", nearest(F.lower(F.coalesce("text", F.lit("")))))
     return (found.withColumn("lang_pred", F.when(written, F.col("found.lang_pred")).otherwise(UNKNOWN))

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runledger.llm.storage import read_documents, stage
 from runledger.llm.text_arrays import SubstringHashes, pieces, utf8
@@ -266,6 +267,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 text without the remains of characters that were cut in half."""
+    return texts.map(lambda x: None if x is None else bytes(x).decode("utf-8", "ignore"))
+
+
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What removing repeated strings of 100 bytes leaves of every document."""
     return remove_repeats(read_documents(spark, root)).select(

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +27,14 @@ SIMILARITY = 0.8
 RECALL = 0.999
 # Samples of the shingle set that paths choose from.
 SAMPLES = 64
-# Groups up to this size are compared directly.
+# Groups up to this size are compared directly, unless their texts have more bytes than one comparison may hold.
 SMALL = 500
+SMALL_BYTES = 8 << 20
 # How often a group is split before what is still large is compared in tiles.
 SPLITS = 2
-# Rows, of many groups, that are compared in one call.
-TASK_ROWS = 2000
+# Rows, and bytes of text, of many groups that are compared in one call (expected numbers).
+TASK_ROWS = 1000
+TASK_BYTES = 4 << 20
 
 _SEEDS = mix(np.arange(1001, 1001 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 
@@ -48,7 +51,7 @@ def runs_needed(similarity: float, recall: float) -> int:
 
 
 def sampled_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, a digest of the shingle set (null for a text without words) and samples of the set."""
+    """``doc_id``, a digest of the shingle set (null for a text without words), samples of the set, and the text's ``bytes``."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found, first = shingles(*utf8(batch.column("text")))
@@ -62,29 +65,33 @@ def sampled_sets(docs: DataFrame) -> DataFrame:
                     digests[i] = np.array([len(own), own.sum(), mix(own).sum()], np.uint64).tobytes()
                     samples[i] = row
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(samples, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "samples"])
+                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(samples, pa.list_(pa.int64())),
+                 pc.binary_length(batch.column("text")).cast(pa.int64())], ["doc_id", "digest", "samples", "bytes"])
 
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, digest binary, samples array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, digest binary, samples array<long>, bytes long")
 
 
 def paths(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Small groups of sets that may hold similar ones: ``doc_id``, ``path``, ``members``, without single sets."""
+    """Small groups of sets that may hold similar ones, without single sets.
+
+    ``doc_id``, ``bytes``, ``path``, and the group's ``members`` and ``group_bytes``.
+    """
     def split(rows: DataFrame, start: Column | None = None) -> DataFrame:
         """Follow each path to the one or two samples from ``start`` on, by default one that the path's hash chooses."""
         draws = F.when(F.pmod(F.xxhash64("path", F.lit(-1)), F.lit(10_000)) < (1 / similarity - 1) * 10_000,
                        F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         first = F.xxhash64("path") if start is None else start
         chosen = F.pmod(first + F.col("draw") * 31, F.lit(SAMPLES)).cast("int")
-        return rows.select("doc_id", "samples", "path", F.explode(draws).alias("draw")).select(
-            "doc_id", F.xxhash64("path", "draw", F.get("samples", chosen)).alias("path"))
+        return rows.select("doc_id", "bytes", "samples", "path", F.explode(draws).alias("draw")).select(
+            "doc_id", "bytes", F.xxhash64("path", "draw", F.get("samples", chosen)).alias("path"))
 
     starts = F.array(*[F.lit(r) for r in range(runs_needed(similarity, recall))])
     # Each run starts from a sample of its own: two runs with the same first split would not be independent.
     rows, found = split(sets.withColumn("path", F.explode(starts)), F.col("path")), None
     for level in range(SPLITS):
         rows = stage(rows, "join-paths")
-        sizes = rows.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
+        sizes = rows.groupBy("path").agg(
+            F.count("*").alias("members"), F.sum("bytes").alias("group_bytes")).where("members > 1")
         sized = join_to_groups(rows, stage(sizes, "join-path-sizes"), "path", "members")
         last = level == SPLITS - 1
         small = sized if last else sized.where(F.col("members") <= SMALL)
@@ -98,8 +105,10 @@ def paths(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
 def compare_groups(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Compare the texts within each of several groups; every text's shingles are made once."""
     texts = rows.drop_duplicates("doc_id")
-    found, first = shingles(*utf8(pa.array(texts["text"], pa.string())))
-    sets = {i: np.unique(found[a:b]) for i, a, b in zip(texts["doc_id"], first[:-1], first[1:])}
+    sets = {}
+    for part in pieces([pa.RecordBatch.from_pandas(texts[["doc_id", "text"]], preserve_index=False)]):
+        found, first = shingles(*utf8(part.column("text")))
+        sets |= {i: np.unique(found[a:b]) for i, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:])}
     own_paths = dict(zip(texts["doc_id"], texts["paths"]))
     ids, copies, tiles = (rows[c].to_numpy() for c in ("doc_id", "copies", "tile"))
     results = [np.zeros((3, 0))]
@@ -168,16 +177,19 @@ def similar_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     groups = stage(groups, "join-groups")
     firsts = stage(sets.join(groups.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id"), "join-firsts")
-    found = stage(paths(firsts.select("doc_id", "samples"), similarity, recall), "join-small-groups")
+    found = stage(paths(firsts.select("doc_id", "samples", "bytes"), similarity, recall), "join-small-groups")
     own = found.groupBy("doc_id").agg(F.collect_set("path").alias("paths"))
     # A group that no split made small is compared tile by tile, each row meeting every tile once.
-    tiles = F.ceil(F.col("members") / SMALL).cast("int")
+    tiles = F.greatest(F.ceil(F.col("members") / SMALL), F.ceil(F.col("group_bytes") / SMALL_BYTES)).cast("int")
+    tiles = F.least(tiles, F.col("members").cast("int"))
     tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
     meetings = (found.withColumn("tiles", tiles).withColumn("tile", tile)
                 .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                 .withColumn("low", F.least("tile", "other_tile")).withColumn("high", F.greatest("tile", "other_tile")))
     members = own.join(firsts.select("doc_id", "copies"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    batches = found.count() // TASK_ROWS + 1
+    meetings = stage(meetings.select("doc_id", "bytes", "path", "tile", "low", "high"), "join-meetings")
+    count, size = meetings.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    batches = max(count // TASK_ROWS, size // TASK_BYTES) + 1
     compared = (meetings.select("doc_id", "path", "tile", "low", "high").join(members, "doc_id")
                 .groupBy(F.pmod(F.xxhash64("path", "low", "high"), F.lit(batches))).applyInPandas(
                     lambda rows: compare_groups(rows, similarity), "doc_id long, other long, links long"))

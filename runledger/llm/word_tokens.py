@@ -47,7 +47,8 @@ def take_runs(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tup
     """The runs ``values[offsets[i]:offsets[i + 1]]`` for every ``i`` of ``which``, joined, and their offsets."""
     sizes = np.diff(offsets)[which]
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    return values[np.arange(ends[-1]) + np.repeat(offsets[:-1][which] - ends[:-1], sizes)], ends
+    place = np.int32 if max(ends[-1], len(values)) < 2 ** 31 else np.int64
+    return values[np.arange(ends[-1], dtype=place) + np.repeat((offsets[:-1][which] - ends[:-1]).astype(place), sizes)], ends
 
 
 def binary_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:

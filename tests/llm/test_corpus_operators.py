@@ -137,11 +137,19 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     assert {(x["class_id"], x["links"]) for x in found.values()} == {(0, 29)}
 
 
+def test_groups_of_long_texts_are_compared_in_parts(docs, monkeypatch):
+    whole = by_id(similar_texts.similar_classes(docs))
+    monkeypatch.setattr(similar_texts, "SMALL_BYTES", 500)
+    monkeypatch.setattr(similar_texts, "TASK_BYTES", 500)
+    assert by_id(similar_texts.similar_classes(docs)) == whole
+
+
 def test_every_run_starts_from_another_sample(spark):
     # Set i agrees with set 0 in sample i alone, so they meet in one run if that run starts from it.
     n = similar_texts.SAMPLES
-    rows = [(0, list(range(n)))] + [(i + 1, [j if j == i else -1000 * (i + 1) - j for j in range(n)]) for i in range(n)]
-    found = similar_texts.paths(spark.createDataFrame(rows, "doc_id long, samples array<long>"), 0.8, 0.999).toPandas()
+    rows = [(0, list(range(n)), 9)]
+    rows += [(i + 1, [j if j == i else -1000 * (i + 1) - j for j in range(n)], 9) for i in range(n)]
+    found = similar_texts.paths(spark.createDataFrame(rows, "doc_id long, samples array<long>, bytes long"), 0.8, 0.999).toPandas()
     groups = found.groupby("path")["doc_id"].agg(set)
     met = set().union(*groups) - {0}
     assert len(met) >= similar_texts.runs_needed(0.8, 0.999)
