@@ -25,17 +25,24 @@ CHUNK_WORDS = 16
 LEAST, TOP = 10, 2000
 # A shorter phrase goes if at least this percentage of it lies within one longer phrase.
 ABSORBED = 50
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 
 
-def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The strings ``values[start:end]``, which may overlap."""
-    sizes = ends - starts
+def join_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``sizes`` values from ``starts`` on, which may overlap, joined; and where each begins (n+1)."""
     at = np.concatenate(([0], np.cumsum(sizes)))
-    joined = values[np.arange(at[-1]) + np.repeat(starts - at[:-1], sizes)]
+    place = np.int32 if max(at[-1], len(values)) < 2 ** 31 else np.int64
+    index = np.repeat((starts - at[:-1]).astype(place), sizes)
+    index += np.arange(at[-1], dtype=place)
+    return values[index], at
+
+
+def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings ``values[start:end]``."""
+    joined, at = join_runs(values, starts, ends - starts)
     return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(joined)])
 
 
@@ -65,9 +72,7 @@ def parse(docs: DataFrame) -> DataFrame:
             opens = np.append(True, (np.diff(doc) != 0) | (np.diff(part) != 0))
             last = np.append(np.flatnonzero(opens)[1:], len(opens))[np.cumsum(opens) - 1]  # where each word's part ends
             # All words again, with one space behind each.
-            sizes = ends - starts + 1
-            place = np.concatenate(([0], np.cumsum(sizes)))
-            line = np.append(data, np.uint8(32))[np.arange(place[-1]) + np.repeat(starts - place[:-1], sizes)]
+            line, place = join_runs(np.append(data, np.uint8(32)), starts, ends - starts + 1)
             line[place[1:] - 1] = 32
             hashes = SubstringHashes(data).of(starts, ends)
             trigger = mix(hashes + mix(np.roll(hashes, -1))) % np.uint64(CHUNK_WORDS) == 0
