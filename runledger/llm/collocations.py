@@ -109,8 +109,10 @@ def count_phrases(chunks: DataFrame, least: int = LEAST) -> DataFrame:
                 yield from merged(batch.column("lang").take(pa.array(chunk[at])),
                                   spans(data, starts[at], ends[at + words - 1]), n[chunk[at]], "phrase")
 
-    return (chunks.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == "")))
+    # Batches have merged their phrases already; merging them again before the shuffle would only fill memory.
+    return (chunks.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+            .where((F.col("a") >= least) | (F.col("phrase") == "")))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
