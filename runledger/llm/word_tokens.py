@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from runledger.llm.text_arrays import pieces
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Pieces encoded in one call of the tokenizer.
 CALL_PIECES = 500
 # Words of these characters are the same in every normal form and have one lower-case letter for each capital
@@ -140,6 +140,7 @@ def with_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             closed = np.insert(ids, first[1:], end_id).astype("<u4")
             column = binary_column(closed, 4 * (np.diff(first) + 1))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), column], [*others, "ids"])
+        pa.default_memory_pool().release_unused()  # the worker lives on and serves other stages
 
     schema = T.StructType([docs.schema[c] for c in others]).add("ids", "binary")
     return docs.select(*[F.col(f"`{c}`") for c in others], "text").mapInArrow(encode, schema)
