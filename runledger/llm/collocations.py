@@ -26,6 +26,7 @@ LEAST, TOP = 10, 2000
 # A shorter phrase goes if at least this percentage of it lies within one longer phrase.
 ABSORBED = 50
 BATCH_BYTES = 2 << 20
+FILTER_BITS = 1 << 26
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -88,11 +89,28 @@ def parse(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "chunk").agg(F.sum("n").alias("n")))
 
 
-def count_phrases(chunks: DataFrame, least: int = LEAST) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``a`` where that is at least ``least``, from one word to three.
+def places(column: pa.Array) -> np.ndarray:
+    """The bit of the filter that each phrase sets."""
+    data, offsets = utf8(column)
+    return (SubstringHashes(data).of(offsets[:-1], offsets[1:]) % np.uint64(FILTER_BITS)).astype(np.int64)
 
-    The empty phrase stands for every word and has their number.
-    """
+
+def filter_of(phrases: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size, as bytes, that holds all ``phrases``."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = places(batch.column("phrase"))
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], ["byte", "bits"])
+
+    found = phrases.select("phrase").mapInArrow(mark, "byte long, bits long").groupBy("byte").agg(
+        F.bit_or("bits").alias("bits")).toPandas()  # at most one row a byte of the filter
+    bits = np.zeros(FILTER_BITS >> 3, np.uint8)
+    bits[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
+    return bits
+
+
+def count_windows(chunks: DataFrame, lengths: range, least: int, seen: np.ndarray | None = None) -> DataFrame:
+    """Count all phrases of the given ``lengths``; with ``seen``, only those whose two parts of one word less it holds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "chunk", BATCH_BYTES):
             data, offsets = utf8(batch.column("chunk"))
@@ -100,19 +118,36 @@ def count_phrases(chunks: DataFrame, least: int = LEAST) -> DataFrame:
             chunk = np.repeat(np.arange(batch.num_rows), np.diff(first))
             # Phrases that start in the words shared with the next chunk are counted there.
             stop = first[1:] - (data[offsets[1:] - 1] == 32) * (LONGEST - 1)
-            n = batch.column("n").to_numpy()
-            yield from merged(batch.column("lang"), pa.array([""] * len(n), pa.large_string()), n * (stop - first[:-1]),
-                              "phrase")
-            word = np.arange(len(starts))
-            for words in range(1, LONGEST + 1):
+            n, word = batch.column("n").to_numpy(), np.arange(len(starts))
+            for words in lengths:
+                if not words:
+                    yield from merged(batch.column("lang"), pa.array([""] * len(n), pa.large_string()),
+                                      n * (stop - first[:-1]), "phrase")
+                    continue
                 at = np.flatnonzero((word < stop[chunk]) & (word + words <= first[1:][chunk]))
+                if seen is not None:
+                    hashes = SubstringHashes(data)
+                    for skip in (0, 1):
+                        bit = hashes.of(starts[at + skip], ends[at + skip + words - 2]) % np.uint64(FILTER_BITS)
+                        at = at[seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
                 yield from merged(batch.column("lang").take(pa.array(chunk[at])),
                                   spans(data, starts[at], ends[at + words - 1]), n[chunk[at]], "phrase")
 
-    # Batches have merged their phrases already; merging them again before the shuffle would only fill memory.
-    return (chunks.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-            .where((F.col("a") >= least) | (F.col("phrase") == "")))
+    return (chunks.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
+            .agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == "")))
+
+
+def count_phrases(chunks: DataFrame, least: int = LEAST) -> DataFrame:
+    """``lang``, ``phrase`` and its count ``a`` where that is at least ``least``, from one word to three.
+
+    The empty phrase stands for every word and has their number. The longest
+    phrases come last: one can only be frequent if both its shorter parts are.
+    A filter of fixed size holds those; where it is full it lets more phrases
+    through to be counted, but never loses one.
+    """
+    short = stage(count_windows(chunks, range(LONGEST), least), "short-phrases")
+    parts = short.where(F.size(F.split("phrase", " ")) == LONGEST - 1)
+    return short.unionByName(count_windows(chunks, range(LONGEST, LONGEST + 1), least, filter_of(parts)))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
