@@ -243,7 +243,6 @@ def object_paths(spark: SparkSession, root: str, store_root: str = "store://buck
 def _picks(spark: SparkSession, root: str) -> DataFrame:
     clusters = read_table(spark, root, "clusters", ["job_flow_id", "region", "subnet_override", "subnet_index"])
     subnets = read_table(spark, root, "subnets", ["region", "listed_pos", "subnet_id"])
-    # subnets is a fixed-size listing (it does not grow with the run history): safe to broadcast.
     return pick_or_override(clusters, subnets, on="region", order_by=["listed_pos", "subnet_id"],
                             index_col="subnet_index", override_col="subnet_override",
                             candidate_col="subnet_id", on_missing="null")
