@@ -162,7 +162,7 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files below ``path``: ``doc_id``, ``ids``, its ``file`` and the tokens ``at`` which it starts there."""
+    """Every document of the files below ``path``: ``doc_id``, ``ids``, its ``file``, and the tokens before it there, ``at``."""
     id_of = spark.read.parquet(f"{path}/ranks").orderBy("rank").toPandas()["id"].to_numpy(np.uint32)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

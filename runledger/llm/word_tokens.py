@@ -112,7 +112,8 @@ class WordTokens:
         if not len(pieces_):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         cuts = np.append(np.arange(0, len(pieces_), CALL_PIECES), len(pieces_))
-        calls = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pieces_), pa.scalar(" ", pieces_.type)).to_pylist()
+        calls = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pieces_)
+        calls = pc.binary_join(calls, pa.scalar(" ", pieces_.type)).to_pylist()
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in
                               self.bare.encode_batch_fast(calls, add_special_tokens=False)])
         ends = np.flatnonzero(self.closes[ids]) + 1
