@@ -48,7 +48,8 @@ def test_no_intervals_give_no_hours(spark):
     assert usage_by_hour(open_levels(none, "a", "b"), 1).count() == 0
 
 
-PAIRS = "bucket string, obj_key string, content string, upload_id long, requested_at timestamp, pos int, replace boolean, reason string"
+PAIRS = ("bucket string, obj_key string, content string, upload_id long, requested_at timestamp, pos int, "
+         "replace boolean, reason string")
 
 
 def pairs(spark, *rows):

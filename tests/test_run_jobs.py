@@ -18,7 +18,8 @@ from runledger.sources.tables import read_table
 
 
 def test_rerun_waves(spark):
-    edges = [(1, "a", "b"), (1, "a", "b"), (1, "b", "c"), (1, "a", "c"), (1, "c", "d"), (1, "x", "d"), (1, "x", "y"), (2, "a", "z")]
+    edges = [(1, "a", "b"), (1, "a", "b"), (1, "b", "c"), (1, "a", "c"), (1, "c", "d"), (1, "x", "d"), (1, "x", "y"),
+             (2, "a", "z")]
     failed = [(10, 1, "a"), (10, 1, "x"), (11, 1, "c"), (11, 1, "alone"), (12, 1, "b"), (12, 1, "c"), (13, 3, "a")]
     found = G.rerun_waves(spark.createDataFrame(failed, "run_id long, workflow_id long, task_id string"),
                           G.longest_distances(spark.createDataFrame(
