@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.language import held_out
-from runledger.llm.storage import read_documents, stage
+from runledger.llm.storage import Rounds, read_documents
 from runledger.llm.text_arrays import SubstringHashes, lower_ascii, mix, pieces, utf8, word_spans
 
 # Occurrences in the learning texts from which on a context is tried.
@@ -36,6 +36,9 @@ BLOCK = {"block": "long", "doc_ids": "binary", "learn": "binary", "sizes": "bina
          "codes": "binary", "chance": "binary", "grows": "binary", "known": "binary", "base": "binary",
          "growing": "long"}
 BLOCK_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in BLOCK.items())
+# Of the strings a block sends to a bucket, those of one context follow each other: ``followers`` says how many.
+QUESTIONS = {"bucket": "int", "block": "long", "strings": "binary", "n": "binary", "contexts": "binary",
+             "followers": "binary", "chance": "binary"}
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,27 +92,41 @@ class Block:
         strings = mix(context * np.uint64(5) + self.words[self.at])
         _, one, self.same = np.unique(strings, return_index=True, return_inverse=True)
         bucket = ((context if depth else strings)[one] % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
+        # By bucket, and there by context, so that each context is sent once for all its strings.
+        self.order = np.lexsort((context[one], bucket)) if depth else np.argsort(bucket, kind="stable")
         self.cuts = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
         self.context, self.strings, self.one = context[one], strings[one], one
 
     def questions(self, number: int, learn: np.ndarray) -> Iterator[tuple]:
         learned = np.repeat(learn, self.sizes)[self.at]
         n = np.bincount(self.same, weights=learned, minlength=len(self.one)).astype("<u4")
-        columns = [self.strings, n]
-        if len(self.chance):  # single words have neither a context nor a chance yet
-            columns += [self.context, self.chance[self.at[self.one]]]
         for b, (start, stop) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
             if stop > start:
                 part = self.order[start:stop]
-                yield b, number, *(x[part].tobytes() for x in columns), *[b""] * (4 - len(columns))
-
-    def answers(self, rows: pd.DataFrame, column: str, kind) -> np.ndarray:
-        """What the buckets said about each position asked for."""
-        found = np.zeros(len(self.one), kind)
-        for b, values in zip(rows["bucket"], rows[column]):
-            found[self.order[self.cuts[b]:self.cuts[b + 1]]] = np.frombuffer(values, kind)
-        return found[self.same]
+                row = b, number, self.strings[part].tobytes(), n[part].tobytes()
+                if not len(self.chance):  # single words have neither a context nor a chance yet
+                    yield *row, b"", b"", b""
+                    continue
+                context = self.context[part]
+                opens = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+                followers = np.diff(np.append(opens, len(part))).astype("<u4")
+                yield (*row, context[opens].tobytes(), followers.tobytes(),
+                       self.chance[self.at[self.one[part]]].tobytes())
+
+    def answers(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the buckets said about each position asked for: count, whether its context was kept, and the new chance.
+
+        The chance is only told, and only differs, where the context was kept.
+        """
+        n, kept = np.zeros(len(self.one), np.int64), np.zeros(len(self.one), bool)
+        chance = np.zeros(len(self.one), np.float32)
+        for b, counts, flags, chances in zip(rows["bucket"], rows["n"], rows["kept"], rows["chance"]):
+            part = self.order[self.cuts[b]:self.cuts[b + 1]]
+            n[part] = np.frombuffer(counts, f"<u{len(counts) // len(part)}")
+            kept[part] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(part))
+            if chances:
+                chance[part[kept[part]]] = np.frombuffer(chances, np.float32)
+        return n[self.same], kept[self.same], chance[self.same]
 
 
 def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
@@ -117,26 +134,28 @@ def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples():
                 found = Block(row, depth, buckets).questions(row.block, np.frombuffer(row.learn, bool))
-                yield pd.DataFrame(found, columns=["bucket", "block", "strings", "n", "contexts", "chance"])
+                yield pd.DataFrame(found, columns=list(QUESTIONS))
 
-    return blocks.where("growing > 0").mapInPandas(
-        questions, "bucket int, block long, strings binary, n binary, contexts binary, chance binary")
+    return blocks.where("growing > 0").mapInPandas(questions, ", ".join(f"{k} {v}" for k, v in QUESTIONS.items()))
 
 
 def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
     """Count a bucket's strings over all learning texts and decide which of its contexts are kept.
 
-    Every block gets back, for each string it asked about, its count, the
-    chance of its last word, and whether its context was kept.
+    Every block gets back, for each string it asked about, its count and
+    whether its context was kept, and for those of kept contexts the chance of
+    the last word. Beyond single words a count only tells whether the string
+    is frequent, so it stops at ``LEAST``.
     """
-    contexts, strings, n, shorter = (np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
-        ("contexts", np.uint64), ("strings", np.uint64), ("n", "<u4"), ("chance", np.float32)))
+    contexts, followers, strings, n, shorter = (
+        np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
+            ("contexts", np.uint64), ("followers", "<u4"), ("strings", np.uint64), ("n", "<u4"), ("chance", np.float32)))
     _, one, same = np.unique(strings, return_index=True, return_inverse=True)
     count = np.bincount(same, weights=n)
     chance, kept = np.zeros(len(one)), np.ones(len(one), bool)
     if depth:
         chance = shorter[one].astype(float)
-        _, context = np.unique(contexts[one], return_inverse=True)
+        _, context = np.unique(np.repeat(contexts, followers)[one], return_inverse=True)
         total, followers = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
         own = (count + PRIOR * chance) / (total[context] + PRIOR)
         gain = np.bincount(context, weights=count * np.log(own / chance))
@@ -144,8 +163,11 @@ def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
         chance = np.where(kept, own, chance)
     ends = np.cumsum([len(x) // 8 for x in group["strings"]])[:-1]
     result = group[["block", "bucket"]].copy()
-    for name, values in (("n", count.astype("<i8")), ("chance", chance.astype(np.float32)), ("kept", kept)):
-        result[name] = [x.tobytes() for x in np.split(values[same], ends)]
+    told = np.minimum(count, LEAST).astype("<u1") if depth else count.astype("<u8")
+    result["n"] = [x.tobytes() for x in np.split(told[same], ends)]
+    flags, chances = np.split(kept[same], ends), np.split(chance.astype(np.float32)[same], ends)
+    result["chance"] = [x[f].tobytes() if depth else b"" for x, f in zip(chances, flags)]
+    result["kept"] = [np.packbits(f).tobytes() for f in flags]
     result["tokens"], result["distinct"] = 0, 0
     result.iloc[0, -2:] = int(count.sum()), int((count > 0).sum())
     return result
@@ -154,15 +176,15 @@ def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
 def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int) -> dict:
     """The block after one depth: new chances, and the positions that try a context one word longer."""
     block = Block(row, depth, buckets)
-    n = block.answers(rows, "n", "<i8")
+    n, told, found = block.answers(rows)
     seen = np.full(len(block.words), LEAST, np.int64)  # a string nobody asked about may be frequent
     seen[block.at] = n
     kept = np.zeros(len(block.words), bool)
-    kept[block.at] = block.answers(rows, "kept", bool) | (depth < SURE_DEPTH)
+    kept[block.at] = told | (depth < SURE_DEPTH)
     changed = {}
     if depth:
         chance = block.chance.copy()
-        chance[block.at] = block.answers(rows, "chance", np.float32)
+        chance[block.at[told]] = found[told]
     else:
         chance = (n + 1) / cells
         changed = {"known": np.add.reduceat((n > 0).astype(np.int64), block.first).tobytes(),
@@ -183,22 +205,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     log10 of the text's probability. No learning rows leave every word unknown.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stage(text_blocks(docs), "lm-blocks")
+    rounds = Rounds(docs.sparkSession, "language-model")
+    blocks, held = rounds.stage(text_blocks(docs))
     depth = tokens = cells = 0
     while depth == 0 or not blocks.where("growing > 0").isEmpty():
-        found = stage(ask(blocks, depth, buckets).groupBy("bucket").applyInPandas(
+        found, answers = rounds.stage(ask(blocks, depth, buckets).groupBy("bucket").applyInPandas(
             lambda group: tally(group, depth), "block long, bucket int, n binary, chance binary, "
-            "kept binary, tokens long, distinct long"), "lm-answers")
+            "kept binary, tokens long, distinct long"))
         if depth == 0:
             tokens, distinct = found.agg(F.sum("tokens"), F.sum("distinct")).first()
             tokens, cells = tokens or 0, (tokens or 0) + (distinct or 0) + 1
 
-        def update(held: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-            row = next(held.itertuples())
-            return held.assign(**learn_answers(row, rows, depth, buckets, cells)) if row.growing else held
+        def update(block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+            row = next(block.itertuples())
+            return block.assign(**learn_answers(row, rows, depth, buckets, cells)) if row.growing else block
 
-        blocks = stage(blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(update, BLOCK_SCHEMA),
-                       "lm-blocks")
+        blocks, following = rounds.stage(
+            blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(update, BLOCK_SCHEMA))
+        rounds.drop(held, answers)
+        held = following
         depth += 1
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

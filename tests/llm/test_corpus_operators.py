@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from runledger.llm import (byte_bpe, exact_dedup, hilbert_shards, language, packing, prefix_forest, repeats,
-                           similar_texts, suffix_tree_lm, tool_calls)
+                           similar_texts, storage, suffix_tree_lm, tool_calls)
 from runledger.llm.components import connected
 
 SYLLABLES = "ka lo mi tu re sa né po".split()
@@ -250,6 +250,14 @@ def test_model_counts_words_over_all_texts(spark):
     assert found[10]["score"] > found[11]["score"] + 1
 
 
+def test_model_keeps_only_its_last_round_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "fresh_location", lambda spark, job: f"file://{tmp_path}/{job}")
+    rows = [(i, "one two three four", True) for i in range(40)]
+    found = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
+    assert found.count() == 40
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_neighbours_against_exact_search(spark):
     rng = np.random.default_rng(5)
     vectors = [x.tolist() for x in rng.standard_normal((400, 12))]
