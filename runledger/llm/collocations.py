@@ -25,8 +25,10 @@ CHUNK_WORDS = 16
 LEAST, TOP = 10, 2000
 # A shorter phrase goes if at least this percentage of it lies within one longer phrase.
 ABSORBED = 50
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 FILTER_BITS = 1 << 26
+# Bytes of the filter that one row brings to the driver.
+PAGE_BYTES = 1 << 16
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -83,6 +85,7 @@ def parse(docs: DataFrame) -> DataFrame:
             stop = following + goes_on * (LONGEST - 1)
             yield from merged(batch.column("lang").take(pa.array(doc[begin])),
                               spans(line, place[begin], place[stop] - ~goes_on), np.ones(len(begin), np.int64), "chunk")
+        pa.default_memory_pool().release_unused()  # the worker lives on and serves other stages
 
     lang = F.coalesce("lang", F.lit("und")).alias("lang")
     return (docs.select(lang, "text").mapInArrow(cut, "lang string, chunk string, n long")
@@ -102,10 +105,18 @@ def filter_of(phrases: DataFrame) -> np.ndarray:
             at = places(batch.column("phrase"))
             yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], ["byte", "bits"])
 
-    found = phrases.select("phrase").mapInArrow(mark, "byte long, bits long").groupBy("byte").agg(
-        F.bit_or("bits").alias("bits")).toPandas()  # at most one row a byte of the filter
+    def fill(marked: pa.Table) -> pa.Table:
+        at = marked.column("byte").to_numpy()
+        page = np.zeros(PAGE_BYTES, np.uint8)
+        page[at % PAGE_BYTES] = marked.column("bits").to_numpy()
+        return pa.table({"page": [int(at[0]) // PAGE_BYTES], "bits": [page.tobytes()]})
+
+    marked = phrases.select("phrase").mapInArrow(mark, "byte long, bits long").groupBy("byte").agg(
+        F.bit_or("bits").alias("bits"))  # at most one row a byte of the filter
+    pages = marked.groupBy(F.expr(f"byte div {PAGE_BYTES}")).applyInArrow(fill, "page long, bits binary")
     bits = np.zeros(FILTER_BITS >> 3, np.uint8)
-    bits[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
+    for page, filled in pages.collect():
+        bits[page * PAGE_BYTES:(page + 1) * PAGE_BYTES] = np.frombuffer(filled, np.uint8)
     return bits
 
 
@@ -132,6 +143,7 @@ def count_windows(chunks: DataFrame, lengths: range, least: int, seen: np.ndarra
                         at = at[seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
                 yield from merged(batch.column("lang").take(pa.array(chunk[at])),
                                   spans(data, starts[at], ends[at + words - 1]), n[chunk[at]], "phrase")
+        pa.default_memory_pool().release_unused()
 
     return (chunks.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
             .agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("phrase") == "")))

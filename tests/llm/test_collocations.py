@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from runledger.llm import collocations as C
 
@@ -60,5 +63,17 @@ def test_products_may_pass_64_bits(spark, monkeypatch):
                             "n": 2 * many + 4, "score": 1_000_000 * many ** 2 // ((many + 1) * (many + 3))}
 
 
+def test_filter_reaches_the_driver_in_few_rows(spark, monkeypatch):
+    rows = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: rows.extend(collect(df)) or rows)
+    monkeypatch.setattr(DataFrame, "toPandas", lambda df: pytest.fail("the filter came row by row"))
+    phrases = spark.range(50_000).selectExpr("concat('word ', id) AS phrase")
+    bits = C.filter_of(phrases)
+    assert 0 < len(rows) <= C.FILTER_BITS // 8 // C.PAGE_BYTES
+    at = C.places(pa.array([f"word {i}" for i in range(50_000)]))
+    assert (bits[at >> 3] >> (at & 7) & 1).all() and np.unpackbits(bits).sum() == len(set(at.tolist()))
+
+
 def test_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
