@@ -19,8 +19,6 @@ from runledger.llm.storage import read_documents, stage
 from runledger.session import fresh_location
 
 BITS = 8
-# Rows whose strings give the cut points of text measures.
-SAMPLED_ROWS = 20_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -56,13 +54,39 @@ def text_order(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_cuts(values: DataFrame, parts: int) -> list[str]:
+    """The strings that cut all ``values`` (one column, ``value``, without nulls), once sorted, into equal ``parts``.
+
+    Distinct strings are counted, sorted in ranges and given the number of
+    rows before them, so only the cut points themselves, fewer than ``parts``,
+    leave the executors.
+    """
+    counts = stage(values.groupBy("value").count().repartitionByRange("value")
+                   .withColumn("run", F.spark_partition_id()), "text-counts")
+    runs = counts.groupBy("run").agg(F.sum("count").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = runs.select("run", before.alias("run_start"))  # one row per range
+    total = runs.agg(F.sum("n")).first()[0] or 0
+    upto = F.sum("count").over(Window.partitionBy("run").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("upto", upto).join(F.broadcast(starts), "run").select(
+        "value", (F.col("run_start") + F.col("upto")).alias("stop"), "count")
+
+    def cuts_before(place: str) -> Column:
+        """How many of the cuts, at i * total / parts for i from 0 on, lie before a place."""
+        return F.expr(f"({place} * {parts}L + {total - 1}L) div {max(total, 1)}L")
+
+    found = placed.withColumn("start", F.col("stop") - F.col("count")).where(
+        F.greatest(cuts_before("start"), F.lit(1)) < cuts_before("stop"))
+    return sorted(row["value"] for row in found.select("value").collect())
+
+
 def curve_position(docs: DataFrame, measures: Sequence[Column], bits: int = BITS) -> Column:
     """Column with each row's position on the curve.
 
     Every measure is a string or a number, null counting as the lowest, and is
     quantised by its own quantiles (at most 2**bits - 1 cut points each), so
-    that uneven columns still use the whole curve. Quantiles of numbers come
-    from all rows, those of strings from a sample of them.
+    that uneven columns still use the whole curve. The quantiles come from all
+    rows; those of numbers are approximate, those of strings exact.
     """
     names = [f"m{i}" for i in range(len(measures))]
     kinds = docs.select(*[m.alias(n) for m, n in zip(measures, names)]).schema
@@ -74,12 +98,8 @@ def curve_position(docs: DataFrame, measures: Sequence[Column], bits: int = BITS
     if len(texts) < len(names):
         found = docs.agg(*[F.percentile_approx(whole[n], share, 10_000).alias(n) for n in names
                            if n not in texts]).first().asDict()
-    if texts:
-        sample = docs.select(F.xxhash64("doc_id").alias("order"), *[whole[n].alias(n) for n in texts]).orderBy(
-            "order").limit(SAMPLED_ROWS).toPandas()
-        for n in texts:
-            ordered = sorted(sample[n])
-            found[n] = [ordered[int(x * len(ordered))] for x in share] if ordered else []
+    for n in texts:
+        found[n] = text_cuts(docs.select(whole[n].alias("value")), 1 << bits)
     cuts = [np.array(sorted(set(found[n] or [])), object if n in texts else float) for n in names]
 
     @F.pandas_udf("long")

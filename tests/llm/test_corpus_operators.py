@@ -343,6 +343,19 @@ def test_shards_follow_the_curve(docs, tmp_path):
         i: zlib.crc32((t or "").encode()) for i, t in TEXTS.items()}
 
 
+def test_text_measures_are_cut_by_all_rows(spark):
+    from pyspark.sql import functions as F
+    docs = spark.range(25_600).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("source"))
+    at = hilbert_shards.curve_position(docs, [hilbert_shards.text_order("source"), F.lit(0)])
+    assert {row["count"] for row in docs.groupBy(at.alias("at")).count().collect()} == {100}
+    values = ["b"] * 5 + ["a", "c", "", "", "é", "z"]
+    for parts in (2, 3, 4, 7, 16):
+        expected = {sorted(values)[i * len(values) // parts] for i in range(1, parts)}
+        found = hilbert_shards.text_cuts(spark.createDataFrame([(x,) for x in values], "value string"), parts)
+        assert found == sorted(expected)
+    assert hilbert_shards.text_cuts(spark.createDataFrame([], "value string"), 4) == []
+
+
 def test_sources_with_a_common_start_get_shards_of_their_own(spark, tmp_path):
     from pyspark.sql import functions as F
     rows = [(i, f"https://example.org/{i * 7 % 4}") for i in range(400)]
