@@ -166,3 +166,31 @@ def test_stream_reads_files_much_older_than_the_newest(spark, small_dir, tmp_pat
                       .start(str(tmp_path / "out")))
     whole = spark.read.parquet(os.path.join(small_dir, "step_polls.parquet")).count()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2 * whole
+
+
+def test_tail_reads_each_log_file_once_even_if_a_batch_is_repeated(spark, tmp_path):
+    from runledger.streaming.logs import read_tailed, tail_task_logs
+    from runledger.streaming.sources import run_available
+    root, sink, state = (str(tmp_path / name) for name in ("logs", "sink", "state"))
+
+    def add(i):  # made-up log lines
+        folder = tmp_path / "logs" / "dag" / f"task_{i}" / "2025-09-03T00:00:00+00:00"
+        folder.mkdir(parents=True)
+        (folder / "1.log").write_text(f"first {i}\nsecond {i}\n")
+
+    def tail():
+        run_available(tail_task_logs(spark, root, sink, state))
+        return sorted((r.task_id, r.line_no) for r in read_tailed(spark, sink).collect())
+
+    add(0)
+    assert tail() == tail() == [("task_0", 1), ("task_0", 2)]
+    add(1)
+    tail()
+    last = max((tmp_path / "state" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()  # as if the query had stopped before it noted the batch as done
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    add(2)
+    assert tail() == [(f"task_{i}", n) for i in range(3) for n in (1, 2)]
+    files = [f for f in (tmp_path / "state" / "sources").rglob("*") if "1.log" in f.read_text(errors="ignore")] \
+        if (tmp_path / "state" / "sources").exists() else []
+    assert not files  # the query itself remembers no file
