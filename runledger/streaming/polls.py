@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -18,7 +19,7 @@ from runledger.functions.status import FAILED, WAITING, poll_verdict
 from runledger.sinks.upsert import merge_into
 
 ALERT_SCHEMA = "job_flow_id string, step_id string, state string, decided_at timestamp"
-_ALERT_STATE = "done boolean, at_us bigint, obs_id bigint, failed boolean, state string"
+_ALERT_STATE = "steps binary"
 
 
 def session_verdicts(polls: DataFrame, gap: str = "10 minutes", watermark: str = "1 hour",
@@ -48,32 +49,40 @@ def windowed_state_counts(polls: DataFrame, width: str = "5 minutes", watermark:
 
 
 def _alert_step(patience_us: int):
-    """Per-step state: the first deciding poll so far, held until no earlier one can arrive any more."""
+    """State of many steps: the first deciding poll of each so far, held until no earlier one can arrive any more."""
+    held = pa.schema([("job_flow_id", pa.string()), ("step_id", pa.string()), ("at_us", pa.int64()),
+                      ("obs_id", pa.int64()), ("failed", pa.bool_()), ("state", pa.string()), ("done", pa.bool_())])
 
     def step(key, batches, state):
-        done, at_us, obs_id, failed, text = state.get if state.exists else (False, None, None, None, None)
-        if done:
-            return  # decided earlier: later polls change nothing
+        polls = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if at_us is None or (row.at_us, row.obs_id) < (at_us, obs_id):
-                    at_us, obs_id, failed, text = int(row.at_us), int(row.obs_id), bool(row.failed), row.state
-        if at_us is None:
+            if len(pdf):
+                new = pdf.assign(done=False)[held.names]
+                polls = new if polls is None else pd.concat([polls, new])
+                # Steps decided earlier come first: later polls change nothing.
+                polls = (polls.assign(open=~polls["done"]).sort_values(["open", "at_us", "obs_id"])
+                         .drop_duplicates(["job_flow_id", "step_id"])[held.names])
+        if polls is None:
             return
-        certain_ms = (at_us + patience_us) // 1000 + 1
-        done = state.hasTimedOut or certain_ms <= state.getCurrentWatermarkMs()
-        state.update((done, at_us, obs_id, failed, text))
-        if not done:
-            state.setTimeoutTimestamp(certain_ms)
-        elif failed:
-            yield pd.DataFrame({"job_flow_id": [key[0]], "step_id": [key[1]], "state": [text],
-                                "decided_at": [pd.Timestamp(at_us, unit="us")]})
+        certain_ms = (polls["at_us"] + patience_us) // 1000 + 1
+        certain = certain_ms <= state.getCurrentWatermarkMs()
+        alerts = polls[certain & ~polls["done"] & polls["failed"]]
+        polls["done"] |= certain
+        buffer = pa.BufferOutputStream()
+        with pa.ipc.new_stream(buffer, held) as writer:
+            writer.write_table(pa.Table.from_pandas(polls, held, preserve_index=False))
+        state.update((buffer.getvalue().to_pybytes(),))
+        if not polls["done"].all():
+            state.setTimeoutTimestamp(int(certain_ms[~polls["done"]].min()))
+        if len(alerts):
+            yield pd.DataFrame({"job_flow_id": alerts["job_flow_id"], "step_id": alerts["step_id"],
+                                "state": alerts["state"], "decided_at": pd.to_datetime(alerts["at_us"], unit="us")})
 
     return step
 
 
 def failed_step_alerts(polls: DataFrame, patience: dt.timedelta = dt.timedelta(hours=1), disorder: str = "0 seconds",
-                       strict: bool = False) -> DataFrame:
+                       strict: bool = False, buckets: int = 1024) -> DataFrame:
     """One alert per step whose first final verdict is ``failed``, emitted once that is certain.
 
     Polls come in order of ``received_at``, out of order by ``disorder`` at
@@ -83,13 +92,19 @@ def failed_step_alerts(polls: DataFrame, patience: dt.timedelta = dt.timedelta(h
     ``patience``. After that the step is remembered for good and never alerts
     again, however late it is polled; keep the state in RocksDB. At the end of
     the input :func:`end_mark` releases what is still held.
+
+    The state function takes the steps of one of ``buckets`` at a time, as a
+    call for each step would cost far more than its work. A batch rewrites the
+    state of the buckets it touches, so a feed that runs for very many steps
+    wants more of them; a checkpoint keeps the number it began with.
     """
     p = (polls.withWatermark("received_at", disorder).withColumn("verdict", poll_verdict(strict=strict))
          # Waiting polls go, but only after they have moved the clock: hence a condition on the clock's own column.
          .where((F.col("verdict") != F.lit(WAITING)) | F.col("received_at").isNull())
          .select("job_flow_id", "step_id", "obs_id", F.unix_micros("polled_at").alias("at_us"),
-                 (F.col("verdict") == F.lit(FAILED)).alias("failed"), "state", "received_at"))
-    return p.groupBy("job_flow_id", "step_id").applyInPandasWithState(
+                 (F.col("verdict") == F.lit(FAILED)).alias("failed"), "state", "received_at",
+                 F.pmod(F.xxhash64("job_flow_id", "step_id"), F.lit(buckets)).alias("bucket")))
+    return p.groupBy("bucket").applyInPandasWithState(
         _alert_step(int(patience.total_seconds() * 1_000_000)), ALERT_SCHEMA, _ALERT_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 

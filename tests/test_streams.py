@@ -94,6 +94,34 @@ def test_failure_alerts_wait_until_certain(spark):
         ("certain", "FAILED", at("01 10:00")), ("last", "CANCELLED", at("05 10:00"))]
 
 
+def test_failure_alerts_take_many_steps_in_one_call():
+    """Made-up polls of 5,000 steps: the first call holds them all, the next one alerts on each failed step once."""
+    import pandas as pd
+
+    class State:
+        exists, get, clock, timeout = False, None, 0, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def getCurrentWatermarkMs(self):
+            return self.clock
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+    steps = [f"s{i}" for i in range(5000)]
+    polls = pd.DataFrame({"job_flow_id": "j", "step_id": steps, "at_us": 5_000_000, "obs_id": range(5000),
+                          "failed": [i % 2 == 0 for i in range(5000)], "state": "FAILED"})
+    earlier = polls.head(2).assign(at_us=4_000_000, failed=False, state="COMPLETED")
+    call, state = SP._alert_step(1_000_000), State()
+    assert not list(call((0,), iter([polls, earlier]), state)) and state.timeout == 5001
+    state.clock = 7000
+    alerts = pd.concat(call((0,), iter([]), state))
+    assert sorted(alerts["step_id"]) == sorted(steps[2::2])
+    assert not list(call((0,), iter([polls.assign(at_us=1, failed=True)]), state))
+
+
 def test_failure_alerts_once_over_restarts(spark, feed_root, small_dir):
     from conftest import duck
     paths = _slices(f"{feed_root}/step_polls.parquet", "received_at", 3)
