@@ -28,17 +28,39 @@ LEAST = 16
 SURE_DEPTH = 3
 # Weight, in tokens, of the shorter context when a context's own counts are smoothed.
 PRIOR = 30.0
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 # The symbol that closes every text and also stands before it.
 END = np.uint64(0x5851F42D4C957F2D)
 
-BLOCK = {"block": "long", "doc_ids": "binary", "learn": "binary", "sizes": "binary", "vocabulary": "binary",
-         "codes": "binary", "chance": "binary", "grows": "binary", "known": "binary", "base": "binary",
-         "growing": "long"}
+# The first columns hold one value a text. The others hold the words that a longer context may still need, in stretches
+# of neighbours; ``held`` says how many of them each text has, and ``chance`` belongs to those that still grow.
+BLOCK = {"block": "long", "doc_ids": "binary", "learn": "binary", "sizes": "binary", "known": "binary", "base": "binary",
+         "score": "binary", "held": "binary", "vocabulary": "binary", "codes": "binary", "opens": "binary",
+         "frequent": "binary", "grows": "binary", "chance": "binary", "growing": "long"}
 BLOCK_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in BLOCK.items())
-# Of the strings a block sends to a bucket, those of one context follow each other: ``followers`` says how many.
-QUESTIONS = {"bucket": "int", "block": "long", "strings": "binary", "n": "binary", "contexts": "binary",
+# Strings are sent to a bucket as contexts and the words that follow them; ``followers`` says how many each one has.
+QUESTIONS = {"bucket": "int", "block": "long", "words": "binary", "n": "binary", "contexts": "binary",
              "followers": "binary", "chance": "binary"}
+# Bytes of a word's hash that tell it from the other followers of one context.
+FOLLOWER_BYTES = 6
+
+
+def bits(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
+
+
+def flags(data: bytes, n: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=n).view(bool)
+
+
+def columns(values: np.ndarray) -> bytes:
+    """The first byte of every number, then the second ones, and so on: small numbers compress well like this."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def numbers(data: bytes, kind: str) -> np.ndarray:
+    """What ``columns`` stored."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,22 +72,28 @@ def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Texts as word codes, many to a row, each closed by the end symbol."""
+    """Texts as word codes, many to a row, each between two end symbols."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, held = TaskContext.get().partitionId() << 32, 0, []
 
         def block() -> pa.RecordBatch:
             ids, learn, sizes, words = (np.concatenate(x) for x in zip(*held))
-            vocabulary, codes = np.unique(words, return_inverse=True)
-            row = (number, ids.tobytes(), learn.tobytes(), sizes.tobytes(), vocabulary.tobytes(),
-                   codes.astype("<u4").tobytes(), b"", np.packbits(np.ones(len(words), bool)).tobytes(), b"", b"",
-                   len(words))
-            return pa.RecordBatch.from_pandas(pd.DataFrame([row], columns=list(BLOCK)), preserve_index=False)
+            vocabulary, codes, n = np.unique(words, return_inverse=True, return_counts=True)
+            common = np.argsort(-n, kind="stable")  # common words get small codes
+            codes = np.argsort(common)[codes]
+            opens = np.zeros(len(words), bool)
+            opens[np.cumsum(sizes + 1) - sizes - 1] = True
+            row = {"block": number, "doc_ids": ids.tobytes(), "learn": learn.tobytes(), "sizes": sizes.tobytes(),
+                   "score": np.zeros(len(ids)).tobytes(), "held": (sizes + 1).astype("<u4").tobytes(),
+                   "vocabulary": vocabulary[common].tobytes(), "codes": columns(codes.astype("<u4")), "opens": bits(opens),
+                   "grows": bits(~opens), "growing": int(sizes.sum())}
+            return pa.RecordBatch.from_pandas(pd.DataFrame([{name: row.get(name, b"") for name in BLOCK}]),
+                                              preserve_index=False)
 
         for batch in pieces(batches):
             hashes, first = words_of(batch.column("text"))
             held.append((batch.column("doc_id").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False),
-                         np.diff(first) + 1, np.insert(hashes, first[1:], END)))
+                         np.diff(first) + 1, np.insert(hashes, np.repeat(first, 2)[1:-1], END)))
             size += batch.column("text").nbytes
             if size >= BLOCK_BYTES:
                 yield block()
@@ -80,53 +108,63 @@ class Block:
     """One block's texts and the distinct strings (context and next word) that it asks about at one depth."""
 
     def __init__(self, row, depth: int, buckets: int):
-        self.sizes = np.frombuffer(row.sizes, np.int64)
-        self.words = np.frombuffer(row.vocabulary, np.uint64)[np.frombuffer(row.codes, "<u4")]
-        self.first = np.cumsum(self.sizes) - self.sizes
-        self.place = np.arange(len(self.words)) - np.repeat(self.first, self.sizes)
-        self.chance = np.frombuffer(row.chance, np.float32)
-        self.at = np.flatnonzero(np.unpackbits(np.frombuffer(row.grows, np.uint8), count=len(self.words)))
-        context = np.zeros(len(self.at), np.uint64)
-        for back in range(1, depth + 1):  # the symbol before a block's first text is its last one, an end
-            context = mix(context * np.uint64(3) + self.words[self.at - back])
-        strings = mix(context * np.uint64(5) + self.words[self.at])
-        _, one, self.same = np.unique(strings, return_index=True, return_inverse=True)
-        bucket = ((context if depth else strings)[one] % np.uint64(buckets)).astype(np.int64)
-        # By bucket, and there by context, so that each context is sent once for all its strings.
-        self.order = np.lexsort((context[one], bucket)) if depth else np.argsort(bucket, kind="stable")
-        self.cuts = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
-        self.context, self.strings, self.one = context[one], strings[one], one
+        self.held = np.frombuffer(row.held, "<u4").astype(np.int64)
+        self.vocabulary, self.codes = np.frombuffer(row.vocabulary, np.uint64), numbers(row.codes, "<u4")
+        self.at = np.flatnonzero(flags(row.grows, len(self.codes)))
+        self.text = np.repeat(np.arange(len(self.held), dtype=np.int32), self.held)[self.at]
+        chance = numbers(row.chance, "<f4")
+        if depth:
+            words = self.vocabulary[self.codes]
+            context = np.zeros(len(self.at), np.uint64)
+            for back in range(1, depth + 1):
+                context = mix(context * np.uint64(3) + words[self.at - back])
+            _, one, self.same = np.unique(mix(context * np.uint64(5) + words[self.at]), return_index=True,
+                                          return_inverse=True)
+            # By context, and so by bucket: each context is sent once for all its strings.
+            order = np.argsort(context[one])
+            one = one[order]
+            context, self.words = context[one], words[self.at[one]]
+            # Before the first context is known, the chance depends on the word alone.
+            self.chance = (chance[self.codes[self.at[one]]] if depth == 1 else chance[one]).astype("<f4")
+        else:
+            self.same, order = self.codes[self.at], np.argsort(self.vocabulary)
+            context = self.words = self.vocabulary[order]
+            self.chance = None
+        self.same = np.argsort(order)[self.same]
+        self.opens = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
+        self.contexts, self.followers = context[self.opens], np.diff(np.append(self.opens, len(context)))
+        bucket = (self.contexts >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        self.cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
 
     def questions(self, number: int, learn: np.ndarray) -> Iterator[tuple]:
-        learned = np.repeat(learn, self.sizes)[self.at]
-        n = np.bincount(self.same, weights=learned, minlength=len(self.one)).astype("<u4")
-        for b, (start, stop) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
-            if stop > start:
-                part = self.order[start:stop]
-                row = b, number, self.strings[part].tobytes(), n[part].tobytes()
-                if not len(self.chance):  # single words have neither a context nor a chance yet
-                    yield *row, b"", b"", b""
-                    continue
-                context = self.context[part]
-                opens = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-                followers = np.diff(np.append(opens, len(part))).astype("<u4")
-                yield (*row, context[opens].tobytes(), followers.tobytes(),
-                       self.chance[self.at[self.one[part]]].tobytes())
+        n = np.bincount(self.same[learn[self.text]], minlength=len(self.words)).astype("<u4")
+        cuts = np.append(self.opens, len(self.words))[self.cuts]
+        for b in np.flatnonzero(np.diff(cuts)):
+            part, contexts = slice(cuts[b], cuts[b + 1]), slice(self.cuts[b], self.cuts[b + 1])
+            words = columns(self.words[part])
+            if self.chance is None:  # single words have neither a context nor a chance yet
+                yield b, number, words, columns(n[part]), b"", b"", b""
+            else:
+                yield (b, number, words[:FOLLOWER_BYTES * len(n[part])], columns(n[part]),
+                       self.contexts[contexts].tobytes(), columns(self.followers[contexts].astype("<u4")),
+                       columns(self.chance[part]))
+
+    def counts(self, rows: pd.DataFrame) -> np.ndarray:
+        """How often each string occurs in all learning texts."""
+        return np.concatenate([numbers(x, "<i8") for x in rows.sort_values("bucket")["n"]])
 
     def answers(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What the buckets said about each position asked for: count, whether its context was kept, and the new chance.
+        """For each growing position: is its string frequent, was its context kept, and the chance of its word now."""
+        count = self.counts(rows)
+        total = np.concatenate([numbers(x, "<i8") for x in rows.sort_values("bucket")["totals"]])
+        total = np.repeat(total, self.followers)
+        chance = np.where(total > 0, smoothed(count, total, self.chance), self.chance).astype("<f4")
+        return (count >= LEAST)[self.same], (total > 0)[self.same], chance[self.same]
+
 
-        The chance is only told, and only differs, where the context was kept.
-        """
-        n, kept = np.zeros(len(self.one), np.int64), np.zeros(len(self.one), bool)
-        chance = np.zeros(len(self.one), np.float32)
-        for b, counts, flags, chances in zip(rows["bucket"], rows["n"], rows["kept"], rows["chance"]):
-            part = self.order[self.cuts[b]:self.cuts[b + 1]]
-            n[part] = np.frombuffer(counts, f"<u{len(counts) // len(part)}")
-            kept[part] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(part))
-            if chances:
-                chance[part[kept[part]]] = np.frombuffer(chances, np.float32)
-        return n[self.same], kept[self.same], chance[self.same]
+def smoothed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of a word after a context, given its chance after the next shorter one."""
+    return (count + PRIOR * shorter.astype(float)) / (total + PRIOR)
 
 
 def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
@@ -142,57 +180,94 @@ def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
 def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
     """Count a bucket's strings over all learning texts and decide which of its contexts are kept.
 
-    Every block gets back, for each string it asked about, its count and
-    whether its context was kept, and for those of kept contexts the chance of
-    the last word. Beyond single words a count only tells whether the string
-    is frequent, so it stops at ``LEAST``.
+    Every block gets back the count of each string it asked about and the
+    total of each context, which is 0 if the context is not kept.
     """
-    contexts, followers, strings, n, shorter = (
-        np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
-            ("contexts", np.uint64), ("followers", "<u4"), ("strings", np.uint64), ("n", "<u4"), ("chance", np.float32)))
+    def joined(name: str, kind: str) -> np.ndarray:
+        return np.concatenate([numbers(x, kind) for x in group[name]])
+
+    def dealt(values: np.ndarray, sizes: list[int]) -> list[bytes]:
+        return [columns(x) for x in np.split(values.astype("<i8"), np.cumsum(sizes)[:-1])]
+
+    n = joined("n", "<u4")
+    if depth:
+        contexts = np.concatenate([np.frombuffer(x, np.uint64) for x in group["contexts"]])
+        followers = joined("followers", "<u4")
+        strings = np.concatenate([numbers(x.ljust(len(x) // FOLLOWER_BYTES * 8, b"\0"), "<u8") for x in group["words"]])
+        strings = mix(np.repeat(contexts, followers) * np.uint64(5) + strings)
+    else:
+        strings = joined("words", "<u8")
     _, one, same = np.unique(strings, return_index=True, return_inverse=True)
     count = np.bincount(same, weights=n)
-    chance, kept = np.zeros(len(one)), np.ones(len(one), bool)
-    if depth:
-        chance = shorter[one].astype(float)
-        _, context = np.unique(np.repeat(contexts, followers)[one], return_inverse=True)
-        total, followers = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
-        own = (count + PRIOR * chance) / (total[context] + PRIOR)
-        gain = np.bincount(context, weights=count * np.log(own / chance))
-        kept = ((total >= LEAST) & (gain > followers / 2 * np.log(np.maximum(total, 2)) / 4))[context]
-        chance = np.where(kept, own, chance)
-    ends = np.cumsum([len(x) // 8 for x in group["strings"]])[:-1]
     result = group[["block", "bucket"]].copy()
-    told = np.minimum(count, LEAST).astype("<u1") if depth else count.astype("<u8")
-    result["n"] = [x.tobytes() for x in np.split(told[same], ends)]
-    flags, chances = np.split(kept[same], ends), np.split(chance.astype(np.float32)[same], ends)
-    result["chance"] = [x[f].tobytes() if depth else b"" for x, f in zip(chances, flags)]
-    result["kept"] = [np.packbits(f).tobytes() for f in flags]
+    result["n"], result["totals"] = dealt(count[same], [len(x) // 4 for x in group["n"]]), b""
+    if depth:
+        _, which = np.unique(contexts, return_inverse=True)
+        context, shorter = np.repeat(which, followers)[one], joined("chance", "<f4")[one]
+        total, different = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
+        gain = np.bincount(context, weights=count * np.log(smoothed(count, total[context], shorter) / shorter))
+        kept = (total >= LEAST) & (gain > different / 2 * np.log(np.maximum(total, 2)) / 4)
+        result["totals"] = dealt(np.where(kept, total, 0)[which], [len(x) // 8 for x in group["contexts"]])
     result["tokens"], result["distinct"] = 0, 0
     result.iloc[0, -2:] = int(count.sum()), int((count > 0).sum())
     return result
 
 
 def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int) -> dict:
-    """The block after one depth: new chances, and the positions that try a context one word longer."""
+    """The block after one depth: it holds on to the positions that try a context one word longer, and their contexts.
+
+    All other positions have their final chance, which is added to the score of their text.
+    """
     block = Block(row, depth, buckets)
-    n, told, found = block.answers(rows)
-    seen = np.full(len(block.words), LEAST, np.int64)  # a string nobody asked about may be frequent
-    seen[block.at] = n
-    kept = np.zeros(len(block.words), bool)
-    kept[block.at] = told | (depth < SURE_DEPTH)
-    changed = {}
+    n, changed = len(block.codes), {}
+    opens = flags(row.opens, n)
+    starts = np.flatnonzero(opens)
+    place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
+    grows = np.zeros(n, bool)
     if depth:
-        chance = block.chance.copy()
-        chance[block.at[told]] = found[told]
+        often, told, chance = block.answers(rows)
+        # A string nobody asked about can be frequent only if it is so without its first and without its last word.
+        frequent = flags(row.frequent, n)
+        frequent = frequent & np.append(False, frequent[:-1]) & (place >= depth)
+        frequent[block.at] = often
+        grows[block.at] = told | (depth < SURE_DEPTH)
     else:
-        chance = (n + 1) / cells
-        changed = {"known": np.add.reduceat((n > 0).astype(np.int64), block.first).tobytes(),
-                   "base": np.add.reduceat(np.log10(chance), block.first).tobytes()}
+        counts = np.empty(len(block.vocabulary), np.int64)
+        counts[np.argsort(block.vocabulary)] = block.counts(rows)
+        by_word = (counts + 1) / cells
+        frequent, grows[block.at] = (counts >= LEAST)[block.codes], True
+        words = block.codes[block.at]
+        first = np.cumsum(block.held - 1) - block.held + 1
+        changed = {"known": np.add.reduceat((counts > 0).astype(np.int64)[words], first).tobytes(),
+                   "base": np.add.reduceat(np.log10(by_word)[words], first).tobytes()}
+        by_word = by_word.astype("<f4")
+        chance = by_word[words]
     # The string that ends one position earlier is the longer context; none reaches past the start of its text.
-    grows = kept & (np.roll(seen, 1) >= LEAST) & (block.place >= depth)
-    return changed | {"chance": chance.astype(np.float32).tobytes(), "grows": np.packbits(grows).tobytes(),
-                      "growing": int(grows.sum())}
+    grows &= np.append(False, frequent[:-1]) & (place > depth)
+    on = grows[block.at]
+    score = np.frombuffer(row.score) + np.bincount(
+        block.text[~on], weights=np.log10(chance[~on].astype(float)), minlength=len(block.held))
+
+    # Later contexts consist of frequent strings that follow each other up to a growing position.
+    growing, ends = np.flatnonzero(grows), np.flatnonzero(frequent)
+    following = np.searchsorted(growing, ends, "right")
+    ends, following = ends[following < len(growing)], following[following < len(growing)]
+    gaps = np.cumsum(~frequent)
+    ends = ends[gaps[growing[following] - 1] == gaps[ends]]
+    covered = np.zeros(n + 1, np.int32)
+    covered[ends - depth] += 1
+    covered[ends + 1] -= 1
+    needed = (np.cumsum(covered[:-1]) > 0) | grows
+    keep, before = np.flatnonzero(needed), np.append(0, np.cumsum(needed))
+    last = np.cumsum(block.held)
+    used = np.bincount(block.codes[keep], minlength=len(block.vocabulary)) > 0
+    return changed | {
+        "score": score.tobytes(), "held": (before[last] - before[last - block.held]).astype("<u4").tobytes(),
+        "vocabulary": block.vocabulary[used].tobytes(),
+        "codes": columns((np.cumsum(used) - 1)[block.codes[keep]].astype("<u4")),
+        "opens": bits(opens[keep] | (np.diff(keep, prepend=-2) > 1)), "frequent": bits(frequent[keep]),
+        "grows": bits(grows[keep]), "chance": columns(chance[on] if depth else by_word[used]),
+        "growing": len(growing)}
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -204,14 +279,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` (single words, add-one) and ``score`` (the tree), both as
     log10 of the text's probability. No learning rows leave every word unknown.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rounds = Rounds(docs.sparkSession, "language-model")
     blocks, held = rounds.stage(text_blocks(docs))
+    # A bucket holds about as many strings as a block, however many texts there are.
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count())
     depth = tokens = cells = 0
     while depth == 0 or not blocks.where("growing > 0").isEmpty():
         found, answers = rounds.stage(ask(blocks, depth, buckets).groupBy("bucket").applyInPandas(
-            lambda group: tally(group, depth), "block long, bucket int, n binary, chance binary, "
-            "kept binary, tokens long, distinct long"))
+            lambda group: tally(group, depth), "block long, bucket int, n binary, totals binary, "
+            "tokens long, distinct long"))
         if depth == 0:
             tokens, distinct = found.agg(F.sum("tokens"), F.sum("distinct")).first()
             tokens, cells = tokens or 0, (tokens or 0) + (distinct or 0) + 1
@@ -229,12 +305,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                sizes = np.frombuffer(row.sizes, np.int64)
-                chance = np.log10(np.frombuffer(row.chance, np.float32).astype(float))
                 yield pd.DataFrame({
-                    "doc_id": np.frombuffer(row.doc_ids, np.int64), "n_tokens": sizes,
+                    "doc_id": np.frombuffer(row.doc_ids, np.int64), "n_tokens": np.frombuffer(row.sizes, np.int64),
                     "n_known": np.frombuffer(row.known, np.int64), "train_tokens": tokens,
-                    "base_score": np.frombuffer(row.base), "score": np.add.reduceat(chance, np.cumsum(sizes) - sizes)})
+                    "base_score": np.frombuffer(row.base), "score": np.frombuffer(row.score)})
 
     return blocks.mapInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, "
                                      "base_score double, score double")

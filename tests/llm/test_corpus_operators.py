@@ -258,6 +258,14 @@ def test_model_keeps_only_its_last_round_on_disk(spark, monkeypatch, tmp_path):
     assert len(list(tmp_path.glob("*/*"))) == 1
 
 
+def test_model_lets_go_of_words_with_a_final_chance(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "fresh_location", lambda spark, job: f"file://{tmp_path}/{job}")
+    rows = [(i, f"one two three w{i}", i % 5 > 0) for i in range(60)]
+    suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
+    last, = tmp_path.glob("*/*")
+    assert spark.read.parquet(f"file://{last}").where("length(codes) > 0").count() == 0
+
+
 def test_neighbours_against_exact_search(spark):
     rng = np.random.default_rng(5)
     vectors = [x.tolist() for x in rng.standard_normal((400, 12))]
