@@ -4,7 +4,8 @@ Each tree gives every vector a string of sign bits and keeps the vectors
 sorted by it. A query descends to its longest matching prefix in all trees and
 ascends them together, one bit at a time, until their matches hold enough
 candidates. How many are enough is measured against an exact search for a
-sample of the queries.
+sample of the queries. Where that is more than the whole table, because the
+trees find the same rows again, a query takes every row once, from one tree.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ TOP_BITS = 12
 SEGMENT_ROWS = 20_000
 RECALL = 0.95
 SAMPLED_QUERIES = 100
+# Inner products that one matrix product computes at most, unless a single query has more candidates.
+PRODUCTS = 4 << 20
 
 
 def matrix(vectors) -> np.ndarray:
@@ -86,6 +89,21 @@ def exact_neighbours(rows: DataFrame, queries: np.ndarray, k: int) -> pd.DataFra
     return best(found, k, "query").toPandas()
 
 
+def nearest_rows(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, repeats: int) -> pd.DataFrame:
+    """The ``k`` nearest of ``vectors`` for each query, by its position; no id occurs more than ``repeats`` times."""
+    rough = queries @ vectors.T
+    least = np.full(len(queries), -np.inf)
+    if len(vectors) > k * repeats:
+        # A matrix product rounds differently, so whatever comes close is scored again.
+        slack = (4 * queries.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1)
+                 * np.linalg.norm(vectors, axis=1).max())
+        least = np.partition(rough, -k * repeats, axis=1)[:, -k * repeats] - slack
+    which, at = np.nonzero(~(rough < least[:, None]))
+    found = pd.DataFrame({"query": which, "vec_id": ids[at], "score": (vectors[at] * queries[which]).sum(axis=1)})
+    found = found.sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+    return found.drop_duplicates(["query", "vec_id"]).groupby("query").head(k)
+
+
 class Forest:
     """Numbers of vectors under every prefix of up to ``TOP_BITS`` bits, by tree.
 
@@ -142,8 +160,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
     than ``k`` rows where there are fewer candidates. Vectors need one length.
     """
     same = Window.partitionBy("vector").orderBy("vec_id")
-    rows = stage(usable_vectors(table).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-                 .drop("copy"), "forest-rows")
+    rows = stage(usable_vectors(table).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1)
+                 .drop("copy").dropDuplicates(["vector", "vec_id"]), "forest-rows")
     asked = stage(usable_vectors(queries), "forest-queries")
     distinct = stage(asked.groupBy("vector").agg(F.min("vec_id").alias("query_id")), "forest-distinct-queries")
     sample = distinct.orderBy(F.xxhash64("query_id")).limit(SAMPLED_QUERIES).toPandas()
@@ -179,9 +197,13 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
         for batch in batches:
             found = strings(matrix(batch.column("vector").to_pylist()), forest.largest, True)
             levels = forest.level(found, enough)
+            matches = forest.candidates(found).sum(axis=1)[levels, np.arange(batch.num_rows)]
+            whole = matches >= forest.rows
+            levels[whole] = 0
             for tree in range(TREES):
                 first = (found[tree] >> (STRING_BITS - levels)) << (STRING_BITS - levels)
                 wide = 1 << np.maximum(root - levels, 0)  # segments under a prefix shorter than the segments' own
+                wide[whole & (tree > 0)] = 0
                 which = np.repeat(np.arange(batch.num_rows), wide)
                 step = np.arange(len(which)) - np.repeat(np.cumsum(wide) - wide, wide)
                 segment = (first[which] >> (STRING_BITS - root)) + step + (tree << root)
@@ -201,12 +223,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int, recall: flo
         vectors, ids, order = matrix(held["vector"]), held["vec_id"].to_numpy(), held["string"].to_numpy()
         low = np.searchsorted(order, asked_here["first"])
         high = np.searchsorted(order, asked_here["first"] + asked_here["width"])
-        found = []
-        for query, vector, a, b in zip(asked_here["query_id"], matrix(asked_here["vector"]), low, high):
-            score = (vectors[a:b] * vector).sum(axis=1)
-            top = np.lexsort((ids[a:b], -score))[:k + 1]
-            found.append((np.full(len(top), query), ids[a:b][top], score[top]))
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        repeats = int(held["vec_id"].value_counts().max())
+        queries, asking, found = matrix(asked_here["vector"]), asked_here["query_id"].to_numpy(), []
+        for (a, b), group in pd.DataFrame({"low": low, "high": high}).groupby(["low", "high"]).indices.items():
+            if b > a:
+                for some in np.array_split(group, -(-len(group) * int(b - a) // PRODUCTS)):
+                    near = nearest_rows(queries[some], vectors[a:b], ids[a:b], k + 1, repeats)
+                    found.append(near.assign(query_id=asking[some][near["query"]])[["query_id", "vec_id", "score"]])
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     trees = rows.mapInArrow(plant, "segment long, string long, vec_id long, vector binary")
     walks = distinct.select("query_id", "vector").mapInArrow(

@@ -285,6 +285,28 @@ def test_neighbours_against_exact_search(spark):
     assert hits / total >= 0.9 and found["query_id"].nunique() == 22
 
 
+def test_vectors_without_structure_are_compared_once(spark, monkeypatch):
+    from pyspark.sql import GroupedData
+    walks, cogroup = [], GroupedData.cogroup
+
+    def watched(asked, trees):
+        walks.extend(r["count"] for r in asked.count().collect())
+        return cogroup(asked, trees)
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    vectors = np.random.default_rng(3).standard_normal((1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = prefix_forest.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20).toPandas()
+    assert sum(walks) < 2 * 50  # a walk through each of the ten trees would compare most rows several times
+    score = vectors[::20] @ vectors.T
+    score[np.arange(50), np.arange(0, 1000, 20)] = -np.inf
+    best = {(i * 20, j) for i, row in enumerate(score) for j in np.argsort(-row)[:20]}
+    assert len(best & set(zip(found["query_id"], found["vec_id"]))) >= 0.95 * len(best)
+    repeated = prefix_forest.nearest_neighbours(table.union(table), table.where("vec_id % 20 = 0"), 20).toPandas()
+    assert set(repeated.groupby("query_id")["vec_id"].nunique()) == {20}
+
+
 def test_queries_beside_tight_clusters_find_neighbours(spark):
     rng = np.random.default_rng(9)
     centres = rng.standard_normal((6, 12))
