@@ -10,6 +10,7 @@ contexts to, so it grows with the corpus and no single process holds it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,12 @@ SURE_DEPTH = 3
 # Weight, in tokens, of the shorter context when a context's own counts are smoothed.
 PRIOR = 30.0
 BLOCK_BYTES = 8 << 20
+# The blocks are kept in so many tables. One depth goes through them, and through the contexts, in turns of at least
+# ``TURN`` growing positions, so that only a part of what it exchanges is on the disks at once.
+SHARES = 3
+TURN = 16 << 20
+# One more bucket is used for so many growing positions.
+BUCKET = 1 << 19
 # The symbol that closes every text and also stands before it.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -63,6 +70,26 @@ def numbers(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """Places of unsigned 64-bit values in ascending order, equal ones as they stood."""
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    # Numbers sort faster than places do, so each value lends its lowest bits to its place.
+    packed = np.sort(values & ~low | np.arange(len(values), dtype=np.uint64))
+    order = (packed & low).astype(np.int64)
+    ordered = values[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(values, kind="stable")
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of every distinct value, in ascending order, and which of them each value is."""
+    order = ascending(values)
+    ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(values)]
+    same = np.empty(len(values), np.int64)
+    same[order] = np.cumsum(new) - 1
+    return order[new], same
+
+
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and each text's first word (n+1)."""
     data, offsets = utf8(column)
@@ -78,8 +105,9 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             ids, learn, sizes, words = (np.concatenate(x) for x in zip(*held))
-            vocabulary, codes, n = np.unique(words, return_inverse=True, return_counts=True)
-            common = np.argsort(-n, kind="stable")  # common words get small codes
+            one, codes = distinct(words)
+            vocabulary = words[one]
+            common = np.argsort(-np.bincount(codes), kind="stable")  # common words get small codes
             codes = np.argsort(common)[codes]
             opens = np.zeros(len(words), bool)
             opens[np.cumsum(sizes + 1) - sizes - 1] = True
@@ -104,10 +132,17 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "learn", "text").mapInArrow(encode, BLOCK_SCHEMA)
 
 
+def bucket_of(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    return (contexts >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
 class Block:
-    """One block's texts and the distinct strings (context and next word) that it asks about at one depth."""
+    """One block's texts and the distinct strings (context and next word) that it asks about at one depth.
 
-    def __init__(self, row, depth: int, buckets: int):
+    ``turn`` limits the strings to those of the buckets from its first number up to its second.
+    """
+
+    def __init__(self, row, depth: int, buckets: int, turn: tuple[int, int] | None = None):
         self.held = np.frombuffer(row.held, "<u4").astype(np.int64)
         self.vocabulary, self.codes = np.frombuffer(row.vocabulary, np.uint64), numbers(row.codes, "<u4")
         self.at = np.flatnonzero(flags(row.grows, len(self.codes)))
@@ -118,23 +153,28 @@ class Block:
             context = np.zeros(len(self.at), np.uint64)
             for back in range(1, depth + 1):
                 context = mix(context * np.uint64(3) + words[self.at - back])
-            _, one, self.same = np.unique(mix(context * np.uint64(5) + words[self.at]), return_index=True,
-                                          return_inverse=True)
+            if turn:
+                bucket = bucket_of(context, buckets)
+                mine = np.flatnonzero((bucket >= turn[0]) & (bucket < turn[1]))
+                self.at, self.text, context = self.at[mine], self.text[mine], context[mine]
+                chance = chance if depth == 1 else chance[mine]
+            one, self.same = distinct(mix(context * np.uint64(5) + words[self.at]))
             # By context, and so by bucket: each context is sent once for all its strings.
-            order = np.argsort(context[one])
+            order = ascending(context[one])
             one = one[order]
             context, self.words = context[one], words[self.at[one]]
             # Before the first context is known, the chance depends on the word alone.
             self.chance = (chance[self.codes[self.at[one]]] if depth == 1 else chance[one]).astype("<f4")
         else:
-            self.same, order = self.codes[self.at], np.argsort(self.vocabulary)
+            self.same, order = self.codes[self.at], ascending(self.vocabulary)
             context = self.words = self.vocabulary[order]
             self.chance = None
-        self.same = np.argsort(order)[self.same]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.same = place[self.same]
         self.opens = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
         self.contexts, self.followers = context[self.opens], np.diff(np.append(self.opens, len(context)))
-        bucket = (self.contexts >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        self.cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        self.cuts = np.searchsorted(bucket_of(self.contexts, buckets), np.arange(buckets + 1, dtype=np.uint64))
 
     def questions(self, number: int, learn: np.ndarray) -> Iterator[tuple]:
         n = np.bincount(self.same[learn[self.text]], minlength=len(self.words)).astype("<u4")
@@ -167,14 +207,15 @@ def smoothed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray) -> np.nd
     return (count + PRIOR * shorter.astype(float)) / (total + PRIOR)
 
 
-def ask(blocks: DataFrame, depth: int, buckets: int) -> DataFrame:
+def ask(blocks: DataFrame, depth: int, buckets: int, turn: tuple[int, int] | None) -> DataFrame:
     def questions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                found = Block(row, depth, buckets).questions(row.block, np.frombuffer(row.learn, bool))
+                found = Block(row, depth, buckets, turn).questions(row.block, np.frombuffer(row.learn, bool))
                 yield pd.DataFrame(found, columns=list(QUESTIONS))
 
-    return blocks.where("growing > 0").mapInPandas(questions, ", ".join(f"{k} {v}" for k, v in QUESTIONS.items()))
+    needed = blocks.where("growing > 0").select("block", "learn", "held", "vocabulary", "codes", "grows", "chance")
+    return needed.mapInPandas(questions, ", ".join(f"{k} {v}" for k, v in QUESTIONS.items()))
 
 
 def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
@@ -197,20 +238,20 @@ def tally(group: pd.DataFrame, depth: int) -> pd.DataFrame:
         strings = mix(np.repeat(contexts, followers) * np.uint64(5) + strings)
     else:
         strings = joined("words", "<u8")
-    _, one, same = np.unique(strings, return_index=True, return_inverse=True)
+    one, same = distinct(strings)
     count = np.bincount(same, weights=n)
-    result = group[["block", "bucket"]].copy()
-    result["n"], result["totals"] = dealt(count[same], [len(x) // 4 for x in group["n"]]), b""
+    counts, totals = dealt(count[same], [len(x) // 4 for x in group["n"]]), b""
     if depth:
-        _, which = np.unique(contexts, return_inverse=True)
+        _, which = distinct(contexts)
         context, shorter = np.repeat(which, followers)[one], joined("chance", "<f4")[one]
         total, different = np.bincount(context, weights=count), np.bincount(context, weights=count > 0)
         gain = np.bincount(context, weights=count * np.log(smoothed(count, total[context], shorter) / shorter))
         kept = (total >= LEAST) & (gain > different / 2 * np.log(np.maximum(total, 2)) / 4)
-        result["totals"] = dealt(np.where(kept, total, 0)[which], [len(x) // 8 for x in group["contexts"]])
-    result["tokens"], result["distinct"] = 0, 0
-    result.iloc[0, -2:] = int(count.sum()), int((count > 0).sum())
-    return result
+        totals = dealt(np.where(kept, total, 0)[which], [len(x) // 8 for x in group["contexts"]])
+    first = np.arange(len(group)) == 0  # the bucket's sums stand in one of its rows
+    return pd.DataFrame({
+        "block": group["block"].to_numpy(), "bucket": group["bucket"].to_numpy(), "n": counts, "totals": totals,
+        "tokens": first * int(count.sum()), "distinct": first * int((count > 0).sum())})
 
 
 def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int) -> dict:
@@ -233,7 +274,7 @@ def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int)
         grows[block.at] = told | (depth < SURE_DEPTH)
     else:
         counts = np.empty(len(block.vocabulary), np.int64)
-        counts[np.argsort(block.vocabulary)] = block.counts(rows)
+        counts[ascending(block.vocabulary)] = block.counts(rows)
         by_word = (counts + 1) / cells
         frequent, grows[block.at] = (counts >= LEAST)[block.codes], True
         words = block.codes[block.at]
@@ -270,6 +311,21 @@ def learn_answers(row, rows: pd.DataFrame, depth: int, buckets: int, cells: int)
         "growing": len(growing)}
 
 
+def together(tables: list[tuple]) -> DataFrame:
+    return reduce(DataFrame.unionAll, [blocks for _, blocks, _ in tables])
+
+
+def in_turns(tables: list[tuple], growing: dict[int, int]) -> list[list[tuple]]:
+    """Tables to update at once: as few as hold ``TURN`` growing positions."""
+    turns, size = [[]], 0
+    for table in tables:
+        if size >= TURN:
+            turns, size = turns + [[]], 0
+        turns[-1].append(table)
+        size += sum(growing.get(share, 0) for share in table[0])
+    return turns
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text, learning from the rows whose ``learn`` is true.
 
@@ -280,26 +336,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
     log10 of the text's probability. No learning rows leave every word unknown.
     """
     rounds = Rounds(docs.sparkSession, "language-model")
-    blocks, held = rounds.stage(text_blocks(docs))
-    # A bucket holds about as many strings as a block, however many texts there are.
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count())
+    share = F.expr(f"pmod(block + shiftright(block, 32), {SHARES})")
+    blocks, start = rounds.stage(text_blocks(docs).withColumn("share", share), "share")
+    # A bucket holds no more strings than about a block does, however many texts there are.
+    most = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count())
+    growing = {row[0]: row[1] for row in blocks.groupBy("share").agg(F.sum("growing")).collect()}
+    tables = [({i}, blocks.where(F.col("share") == i).drop("share"), f"{start}/share={i}") for i in range(SHARES)]
     depth = tokens = cells = 0
-    while depth == 0 or not blocks.where("growing > 0").isEmpty():
-        found, answers = rounds.stage(ask(blocks, depth, buckets).groupBy("bucket").applyInPandas(
-            lambda group: tally(group, depth), "block long, bucket int, n binary, totals binary, "
-            "tokens long, distinct long"))
+    while depth == 0 or any(growing.values()):
+        blocks = together(tables)
+        size = sum(growing.values())
+        buckets, turns = min(most, 8 + size // BUCKET), max(1, min(SHARES, size // TURN)) if depth else 1
+        cuts = [buckets * i // turns for i in range(turns + 1)]
+        answered = []
+        for turn in zip(cuts, cuts[1:]):
+            questions = ask(blocks, depth, buckets, turn if turns > 1 else None)
+            answered.append(rounds.stage(questions.groupBy("bucket").applyInPandas(
+                lambda group: tally(group, depth), "block long, bucket int, n binary, totals binary, "
+                "tokens long, distinct long")))
+        found = reduce(DataFrame.unionAll, [answers for answers, _ in answered])
         if depth == 0:
-            tokens, distinct = found.agg(F.sum("tokens"), F.sum("distinct")).first()
-            tokens, cells = tokens or 0, (tokens or 0) + (distinct or 0) + 1
+            tokens, different = found.agg(F.sum("tokens"), F.sum("distinct")).first()
+            tokens, cells = tokens or 0, (tokens or 0) + (different or 0) + 1
 
         def update(block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
             row = next(block.itertuples())
             return block.assign(**learn_answers(row, rows, depth, buckets, cells)) if row.growing else block
 
-        blocks, following = rounds.stage(
-            blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(update, BLOCK_SCHEMA))
-        rounds.drop(held, answers)
-        held = following
+        following = []
+        for group in in_turns(tables, growing):
+            shares = set().union(*(held for held, _, _ in group))
+            after, name = rounds.stage(together(group).groupBy("block").cogroup(
+                found.where(share.isin(shares)).groupBy("block")).applyInPandas(update, BLOCK_SCHEMA))
+            following.append((shares, after, name))
+            rounds.drop(*(old for _, _, old in group))
+        rounds.drop(start, *(answers for _, answers in answered))
+        tables = following
+        growing = {row[0]: row[1] for row in together(tables).groupBy(share).agg(F.sum("growing")).collect()}
         depth += 1
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -310,8 +383,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     "n_known": np.frombuffer(row.known, np.int64), "train_tokens": tokens,
                     "base_score": np.frombuffer(row.base), "score": np.frombuffer(row.score)})
 
-    return blocks.mapInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, "
-                                     "base_score double, score double")
+    return together(tables).mapInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, "
+                                               "base_score double, score double")
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from runledger.llm import (byte_bpe, exact_dedup, hilbert_shards, language, packing, prefix_forest, repeats,
@@ -258,6 +259,33 @@ def test_model_keeps_only_its_last_round_on_disk(spark, monkeypatch, tmp_path):
     assert len(list(tmp_path.glob("*/*"))) == 1
 
 
+def test_model_replaces_its_blocks_in_turns(spark, monkeypatch, tmp_path):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=80)), i % 5 > 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(6)
+    at_once = by_id(suffix_tree_lm.score_texts(docs))
+    monkeypatch.setattr(storage, "fresh_location", lambda spark, job: f"file://{tmp_path}/{job}")
+    monkeypatch.setattr(suffix_tree_lm, "TURN", 1, raising=False)
+    drop, held = storage.Rounds.drop, []
+
+    def counting_drop(self, *names):
+        files = [pq.ParquetFile(x) for x in tmp_path.rglob("*.parquet")]
+        held.append(sum(x.metadata.num_rows for x in files if "vocabulary" in x.schema_arrow.names))
+        drop(self, *names)
+
+    monkeypatch.setattr(storage.Rounds, "drop", counting_drop)
+    assert by_id(suffix_tree_lm.score_texts(docs)) == at_once
+    assert 6 <= max(held) < 12  # never all six blocks twice
+
+
+def test_sorted_places_of_values_that_share_their_high_bits():
+    values = np.array([5, 1 << 63, 3, 5, 4, 1 << 63 | 1, 0, 3], np.uint64)
+    assert suffix_tree_lm.ascending(values).tolist() == np.argsort(values, kind="stable").tolist()
+    one, same = suffix_tree_lm.distinct(values)
+    assert values[one].tolist() == sorted(set(values.tolist())) and (values[one][same] == values).all()
+    assert [len(x) for x in suffix_tree_lm.distinct(values[:0])] == [0, 0]
+
+
 def test_model_lets_go_of_words_with_a_final_chance(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(storage, "fresh_location", lambda spark, job: f"file://{tmp_path}/{job}")
     rows = [(i, f"one two three w{i}", i % 5 > 0) for i in range(60)]
